@@ -1 +1,31 @@
 """Writers: gzip Parquet datasets, partition overwrites and catalog registration."""
+
+from gridhouse.sinks.parquet import (
+    WRITE_MODES,
+    ZoneTarget,
+    ensure_database,
+    evolve_schema,
+    overwrite_partitions,
+    publish_table,
+    publish_zones,
+    register_table,
+    table_name,
+    write_parquet,
+    write_partitioned,
+    write_verbatim_names,
+)
+
+__all__ = [
+    "WRITE_MODES",
+    "ZoneTarget",
+    "ensure_database",
+    "evolve_schema",
+    "overwrite_partitions",
+    "publish_table",
+    "publish_zones",
+    "register_table",
+    "table_name",
+    "write_parquet",
+    "write_partitioned",
+    "write_verbatim_names",
+]
