@@ -101,6 +101,25 @@ def _create_table(spark: SparkSession, name: str, schema: T.StructType, path: st
     spark.sql(ddl)
 
 
+def _normal_path(path: str) -> str:
+    for scheme in ("file://", "file:"):
+        if path.startswith(scheme):
+            path = path[len(scheme):]
+            break
+    while "//" in path:
+        path = path.replace("//", "/")
+    return path.rstrip("/")
+
+
+def table_location(spark: SparkSession, database: str, table: str) -> str | None:
+    """The storage location recorded for ``database.table``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name(database, table)}").collect()
+    for r in rows:
+        if r["col_name"] == "Location":
+            return r["data_type"]
+    return None
+
+
 def evolve_schema(spark: SparkSession, df: DataFrame, database: str, table: str) -> list[str]:
     """Let a write add columns to an existing table; a changed column type is an error.
 
@@ -135,8 +154,8 @@ def publish_table(
     """Write ``df`` to ``path`` and keep ``database.table`` pointing at it.
 
     A new table is created as an external Parquet table. For an existing one, appends and
-    partition overwrites may add columns (:func:`evolve_schema`); a whole overwrite
-    re-declares the table with the new schema. Partitions are recovered from the folders
+    partition overwrites may add columns (:func:`evolve_schema`); a whole overwrite, or a
+    write to another location, re-declares the table. Partitions are recovered from the folders
     and cached file listings refreshed, so readers of the table see the write.
     """
     spark = df.sparkSession
@@ -144,10 +163,11 @@ def publish_table(
     ensure_database(spark, database, database_location)
     name = table_name(database, table)
     exists = spark.catalog.tableExists(f"{database}.{table}")
-    if exists and mode != "overwrite":
+    moved = exists and _normal_path(table_location(spark, database, table) or "") != _normal_path(path)
+    if exists and mode != "overwrite" and not moved:
         evolve_schema(spark, df, database, table)
     write_parquet(df, path, mode, by)
-    if exists and mode == "overwrite":
+    if exists and (mode == "overwrite" or moved):
         spark.sql(f"DROP TABLE {name}")
         exists = False
     if not exists:
