@@ -39,7 +39,7 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -49,9 +49,27 @@ def _canon(v):
     return v
 
 
+def _sort_key(row):
+    exact = tuple((x is None, str(type(x)), str(x)) for x in row if not isinstance(x, float))
+    rough = tuple(float(f"{x:.6g}") for x in row if isinstance(x, float))
+    return exact, rough
+
+
 def canon_rows(rows) -> list[tuple]:
-    out = [tuple(_canon(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    return sorted((tuple(_canon(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(
+        len(x) == len(y) and all(_same_value(u, v) for u, v in zip(x, y)) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -64,7 +82,7 @@ def assert_same(df, sql: str, folder: str) -> int:
     d_cols, d_rows = duckdb_rows(sql, folder)
     assert s_cols == d_cols, f"columns differ:\n{s_cols}\n{d_cols}"
     a, b = canon_rows(s_rows), canon_rows(d_rows)
-    if a != b:
+    if not same_rows(a, b):
         sa, sb = set(a), set(b)
         only_s = [r for r in a if r not in sb][:5]
         only_d = [r for r in b if r not in sa][:5]
