@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.functions.text import MONTHS, month_code, region_numeral, roman_of
 from gridhouse.operators.reshape import union_by_name
+from gridhouse.operators.sketches import approx_quantiles, distinct_estimate, distinct_sketch
 from gridhouse.sinks.parquet import write_parquet
 from gridhouse.sources.parquet import SourceRoot
 
@@ -331,9 +332,8 @@ def approx_points_per_bus(rows: DataFrame, lg_nom_entries: int = 14) -> DataFram
     costs one small sketch per task.
     """
     g = rows.groupBy("escenario", "year", "nombre_barra").agg(
-        F.theta_sketch_agg("barra_proyeccion", lg_nom_entries).alias("__s"))
-    return g.select("escenario", "year", "nombre_barra",
-                    F.coalesce(F.theta_sketch_estimate("__s"), F.lit(0)).cast("bigint").alias("points"))
+        distinct_sketch(F.col("barra_proyeccion"), lg_nom_entries).alias("__s"))
+    return g.select("escenario", "year", "nombre_barra", distinct_estimate(F.col("__s")).alias("points"))
 
 
 def approx_demand_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -341,7 +341,7 @@ def approx_demand_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame
 
     The returned values are input values whose rank is within n/accuracy of the exact one.
     """
-    q = F.percentile_approx("MedidaHoraria2", [0.5, 0.95], accuracy)
+    q = approx_quantiles(F.col("MedidaHoraria2"), [0.5, 0.95], accuracy)
     g = (rows.where(F.col("MedidaHoraria2").isNotNull())
          .groupBy("escenario", "year", "nombre_barra").agg(q.alias("__q")))
     return g.select("escenario", "year", "nombre_barra",
