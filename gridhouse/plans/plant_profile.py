@@ -305,6 +305,37 @@ def check_labels(attributes: DataFrame, labels: Sequence[str] = PROFILE_LABELS)
         raise MissingLabels(f"required attribute labels absent: {absent}")
 
 
+def publish_plant_profile(
+    sources: SourceRoot,
+    path: str,
+    database: str,
+    table: str = "plant_profile",
+    mode: str = "overwrite",
+) -> DataFrame:
+    """Build the profile, block on missing labels, and publish it as a catalogued table.
+
+    Column names are written verbatim; an append or partition overwrite may add columns to
+    the stored table, never change a type. The attribute rows are persisted because the
+    label check and the profile both read them.
+    """
+    from pyspark import StorageLevel
+
+    from gridhouse.sinks.parquet import publish_table
+
+    attrs = attributes_from(sources).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_labels(attrs)
+        s = sources
+        master = plant_master(s["centrales"], s["empresas"], company_groups(s["empresas"]),
+                              s["comunas"], s["centrales_tipos"])
+        counts = plant_unit_counts(s["centrales"], s["instalaciones"])
+        profile = assemble_profile(master, counts, attribute_pivot(attrs))
+        published = publish_table(profile, path, database, table, mode)
+    finally:
+        attrs.unpersist()
+    return select_columns(published, profile_columns())
+
+
 # ---------------------------------------------------------------------------------------
 # Runners over a root of extracts
 # ---------------------------------------------------------------------------------------
@@ -350,6 +381,15 @@ def run_plant_profile(spark: SparkSession, root: str) -> DataFrame:
     return plant_profile_from(SourceRoot(spark, root))
 
 
+def run_plant_profile_publish(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the profile under the shared scratch folder and return the stored table."""
+    from gridhouse.session import new_scratch_dir
+
+    out_dir = out_dir or new_scratch_dir(spark, "plant-profile")
+    database = f"energia_{out_dir.rsplit('-', 1)[-1]}_analytics"
+    return publish_plant_profile(SourceRoot(spark, root), f"{out_dir}/plant_profile", database)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names)
 # ---------------------------------------------------------------------------------------

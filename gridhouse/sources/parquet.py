@@ -61,8 +61,10 @@ class SourceRoot:
     """A folder of named extracts, one Parquet dataset per table.
 
     ``layout`` maps a table name to its location; the default is ``<root>/<name>.parquet``,
-    which may be a single file or a folder of files. With ``declared=True`` tables that
-    have a declared schema are read with it.
+    which may be a single file or a folder of files. Tables with a declared schema are read
+    with it (no inference pass over file footers); ``declared=False`` infers instead. Each
+    table is opened once per root, so a job that uses it in several branches scans one
+    relation and identical subplans can share their exchanges.
     """
 
     def __init__(
@@ -70,24 +72,27 @@ class SourceRoot:
         spark: SparkSession,
         root: str,
         layout: str = "{root}/{name}.parquet",
-        declared: bool = False,
+        declared: bool = True,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
         self.declared = declared
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return self.layout.format(root=self.root, name=name)
 
     def table(self, name: str) -> DataFrame:
-        schema = None
-        if self.declared:
-            try:
-                schema = declared_schema(name)
-            except KeyError:
-                schema = None
-        return scan_parquet(self.spark, self.path(name), schema=schema)
+        if name not in self._opened:
+            schema = None
+            if self.declared:
+                try:
+                    schema = declared_schema(name)
+                except KeyError:
+                    schema = None
+            self._opened[name] = scan_parquet(self.spark, self.path(name), schema=schema)
+        return self._opened[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
