@@ -60,29 +60,39 @@ def merge_current_values(current: DataFrame | None, changes: DataFrame) -> DataF
     return current_values(batch if current is None else current.select(*CURRENT_COLUMNS).unionByName(batch))
 
 
+SNAPSHOT_LOG = "_snapshots"
+
+
 def latest_snapshot(spark: SparkSession, table_root: str) -> int | None:
-    """Number of the newest complete snapshot under ``table_root``, if any."""
+    """Number of the newest complete snapshot under ``table_root``, if any.
+
+    Completed snapshots are listed in a small log table beside them, so finding the newest
+    one reads that log, not the snapshots.
+    """
     try:
-        snaps = spark.read.parquet(table_root).select("snapshot").distinct().collect()
+        row = spark.read.parquet(f"{table_root}/{SNAPSHOT_LOG}").agg(F.max("snapshot")).first()
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
-    return max((r[0] for r in snaps), default=None)
+    return row[0]
 
 
 def upsert_current_values(spark: SparkSession, changes: DataFrame, table_root: str) -> DataFrame:
     """Merge ``changes`` into the stored current-values table and return the new version.
 
     The table is a series of snapshots ``snapshot=<n>`` under ``table_root``; a merge reads
-    the newest one and writes the next, so a stopped merge leaves the previous snapshot
-    intact and a rerun recomputes the same next snapshot.
+    the newest complete one and writes the next, then records it in the snapshot log. A
+    merge stopped before recording leaves the previous snapshot current, and its rerun
+    rewrites the same next snapshot.
     """
     last = latest_snapshot(spark, table_root)
     current = None if last is None else spark.read.parquet(f"{table_root}/snapshot={last}")
     merged = merge_current_values(current, changes)
-    target = f"{table_root}/snapshot={0 if last is None else last + 1}"
+    number = 0 if last is None else last + 1
+    target = f"{table_root}/snapshot={number}"
     write_parquet(merged, target, "overwrite")
+    write_parquet(spark.createDataFrame([(number,)], "snapshot bigint"), f"{table_root}/{SNAPSHOT_LOG}", "append")
     return spark.read.parquet(target).select(*CURRENT_COLUMNS)
 
 
