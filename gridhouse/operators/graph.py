@@ -4,8 +4,10 @@ Records are linked when they share a key value (for instance a normalised name).
 of emitting every pair of records that share a key, which is quadratic in a hot key, the
 graph is kept bipartite: record -> key. Each round sends the smallest label of every key
 to its records (min-label propagation through the keys), with both steps as grouped
-aggregations that combine map-side. Labels are checkpointed every round, so lineage stays
-short and a lost executor recomputes at most one round.
+aggregations that combine map-side. Each round also lets a record adopt its label's own
+label (pointer jumping), which halves label chains so long paths converge in few rounds.
+Labels are checkpointed every round, so lineage stays short and a lost executor recomputes
+at most one round.
 """
 
 from __future__ import annotations
@@ -36,9 +38,12 @@ def connected_components(
     for _ in range(max_rounds):
         key_min = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("kmin"))
         offered = links.join(key_min, "key").groupBy("id").agg(F.min("kmin").alias("offer"))
-        updated = (labels.join(offered, "id", "left")
-                   .select("id", "label",
-                           F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new")))
+        proposed = (labels.join(offered, "id", "left")
+                    .select("id", "label",
+                            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new")))
+        parents = labels.select(F.col("id").alias("new"), F.col("label").alias("jump"))
+        updated = (proposed.join(parents, "new", "left")
+                   .select("id", "label", F.least(F.col("new"), F.coalesce(F.col("jump"), F.col("new"))).alias("new")))
         updated = updated.checkpoint()
         changed = updated.where(F.col("new") < F.col("label")).limit(1).count()
         labels = updated.select("id", F.col("new").alias("label"))
