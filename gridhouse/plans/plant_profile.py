@@ -312,7 +312,7 @@ def publish_plant_profile(
     table: str = "plant_profile",
     mode: str = "overwrite",
 ) -> DataFrame:
-    """Build the profile, block on missing labels, and publish it as a catalogued table.
+    """Check the sources, build the profile, block on missing labels, and publish it.
 
     Column names are written verbatim; an append or partition overwrite may add columns to
     the stored table, never change a type. The attribute rows are persisted because the
@@ -320,8 +320,11 @@ def publish_plant_profile(
     """
     from pyspark import StorageLevel
 
+    from gridhouse.plans.registry_checks import require_declared_sources
     from gridhouse.sinks.parquet import publish_table
+    from gridhouse.sources.schemas import REGISTRY_TABLES
 
+    require_declared_sources(sources.spark, sources, REGISTRY_TABLES)
     attrs = attributes_from(sources).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_labels(attrs)

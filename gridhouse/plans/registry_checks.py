@@ -26,30 +26,39 @@ from gridhouse.sources.schemas import DECLARED_COLUMNS, RAW_TABLES, SQL_TYPES
 # Schemas, duplicates, references
 # ---------------------------------------------------------------------------------------
 
-def source_schema_check(spark: SparkSession, sources: SourceRoot,
-                        tables: Sequence[str] = RAW_TABLES) -> DataFrame:
-    """Per declared or stored column: declared, present, type as declared, table row count.
+def schema_findings(spark: SparkSession, sources: SourceRoot,
+                    tables: Sequence[str] = RAW_TABLES) -> list[tuple]:
+    """(table, column, declared, present, type_ok) per declared or stored column.
 
-    Stored schemas come from the files' metadata; row counts run as one Spark job with a
-    branch per table.
+    Only file metadata is read: the stored schema as Spark infers it from the files.
     """
-    checks = []
-    counts = None
+    findings = []
     for table in tables:
-        stored_df = spark.read.parquet(sources.path(table))
-        stored = {f.name: f.dataType for f in stored_df.schema.fields}
+        stored = {f.name: f.dataType for f in spark.read.parquet(sources.path(table)).schema.fields}
         declared = {name: SQL_TYPES[t] for name, t in DECLARED_COLUMNS[table]}
         for name, dtype in declared.items():
             present = name in stored
-            checks.append((table, name, True, present, present and stored[name] == dtype))
+            findings.append((table, name, True, present, present and stored[name] == dtype))
         for name in stored:
             if name not in declared:
-                checks.append((table, name, False, True, False))
-        n = stored_df.agg(F.count(F.lit(1)).alias("row_count")).select(
+                findings.append((table, name, False, True, False))
+    return findings
+
+
+def source_schema_check(spark: SparkSession, sources: SourceRoot,
+                        tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+    """Per declared or stored column: declared, present, type as declared, table row count.
+
+    Row counts run as one Spark job with a branch per table.
+    """
+    counts = None
+    for table in tables:
+        n = sources[table].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"), "row_count")
         counts = n if counts is None else counts.unionByName(n)
     report = spark.createDataFrame(
-        checks, "table_name string, column_name string, declared boolean, present boolean, type_ok boolean")
+        schema_findings(spark, sources, tables),
+        "table_name string, column_name string, declared boolean, present boolean, type_ok boolean")
     return report.join(counts, "table_name", "left")
 
 
@@ -59,12 +68,14 @@ class SourceSchemaError(RuntimeError):
 
 def require_declared_sources(spark: SparkSession, sources: SourceRoot,
                              tables: Sequence[str] = RAW_TABLES) -> None:
-    """Stop the job when any source fails the schema check, naming the failing columns."""
-    bad = (source_schema_check(spark, sources, tables)
-           .where(~F.col("declared") | ~F.col("present") | ~F.col("type_ok"))
-           .select("table_name", "column_name").collect())
+    """Stop the job when any source fails the schema check, naming the failing columns.
+
+    Reads metadata only, so it is cheap to run before every job.
+    """
+    bad = [(t, c) for t, c, declared, present, ok in schema_findings(spark, sources, tables)
+           if not (declared and present and ok)]
     if bad:
-        raise SourceSchemaError(f"sources differ from their declared schema: {[tuple(r) for r in bad]}")
+        raise SourceSchemaError(f"sources differ from their declared schema: {bad}")
 
 
 def duplicate_rows_report(sources: SourceRoot, tables: Sequence[str] = RAW_TABLES) -> DataFrame:

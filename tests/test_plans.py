@@ -15,10 +15,6 @@ from gridhouse.sources.schemas import declared_schema
 from tests.helpers import sf_dir
 
 
-def physical_plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def formatted_plan(df) -> str:
     import contextlib
     import io
