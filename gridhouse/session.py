@@ -13,12 +13,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime coalescing, skew-join
-# splitting and broadcast conversion based on measured sizes) and UTC session time.
+# splitting and broadcast conversion based on measured sizes), UTC session time, and
+# streaming state kept in RocksDB off the JVM heap (the current-values state grows with the
+# number of sheet fields).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
