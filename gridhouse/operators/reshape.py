@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,3 +106,26 @@ def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
     for other in dfs[1:]:
         out = out.unionByName(other, allowMissingColumns=True)
     return out
+
+
+def next_in_order(df: DataFrame, keys: Sequence[str], order: str, out: str,
+                  chunks: int | None = None) -> DataFrame:
+    """Add ``out``: the next ``order`` value among rows with the same keys (NULL for the last).
+
+    ``order`` must be distinct within a key. The rows are range-partitioned on
+    (keys, order), so one key's rows may span several chunks and no key has to fit in one
+    task; the next value is taken within each chunk, and a chunk's last row takes the first
+    value of the key's next chunk from a small per-chunk summary.
+    """
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[col(k) for k in keys], col(order)).withColumn(
+        "__chunk", F.spark_partition_id())
+    within = Window.partitionBy("__chunk", *[col(k) for k in keys]).orderBy(col(order))
+    local = ranged.withColumn(out, F.lead(col(order)).over(within))
+    bounds = ranged.groupBy(*[col(k) for k in keys], "__chunk").agg(
+        F.min(col(order)).alias("__first"), F.max(col(order)).alias("__last"))
+    following = Window.partitionBy(*[col(k) for k in keys]).orderBy("__chunk")
+    bounds = bounds.withColumn("__next_first", F.lead("__first").over(following)).drop("__first")
+    joined = local.join(bounds, list(keys) + ["__chunk"], "left")
+    fixed = F.when(col(out).isNull() & (col(order) == F.col("__last")), F.col("__next_first")).otherwise(col(out))
+    return joined.withColumn(out, fixed).select(*df.columns, out)

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhouse.operators.columns import col
+from gridhouse.operators.reshape import next_in_order
 from gridhouse.plans.plant_profile import plant_profile_from, plant_profile_sql
 from gridhouse.plans.profile_spec import profile_columns
 from gridhouse.session import new_scratch_dir
@@ -110,10 +111,13 @@ def versions(changes: DataFrame) -> DataFrame:
 
 
 def close_versions(v: DataFrame) -> DataFrame:
-    """Give each version the start of the next one as its end; the last stays open."""
-    w = Window.partitionBy(*KEYS).orderBy("valid_from")
-    nxt = F.lead("valid_from").over(w)
-    return v.select(*KEYS, VALUE, "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current"))
+    """Give each version the start of the next one as its end; the last stays open.
+
+    The next start is found by :func:`next_in_order`, so a field with very many versions
+    is spread over several tasks.
+    """
+    closed = next_in_order(v.select(*KEYS, VALUE, "valid_from"), KEYS, "valid_from", "valid_to")
+    return closed.select(*KEYS, VALUE, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def attribute_value_history(changes: DataFrame) -> DataFrame:

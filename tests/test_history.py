@@ -90,3 +90,21 @@ def test_profile_changes_report_added_removed_and_updated_cells(spark):
         (3, "n", None, "5", "added"),
         (3, "x", None, None, "added"),
     ]
+
+
+def test_next_in_order_splits_a_hot_key_across_chunks(spark):
+    from gridhouse.operators.reshape import next_in_order
+
+    hot = [(1, 1, t) for t in range(0, 400, 2)]
+    cold = [(2, k, t) for k in range(5) for t in (5, 1, 3)]
+    df = spark.createDataFrame(hot + cold, "a int, b int, t int")
+    out = next_in_order(df, ["a", "b"], "t", "nxt", chunks=8)
+    assert out.select("__chunk" if "__chunk" in out.columns else "t").count() == len(hot) + len(cold)
+    expected = {}
+    for key in {(a, b) for a, b, _ in hot + cold}:
+        ts = sorted(t for a, b, t in hot + cold if (a, b) == key)
+        expected.update({(key[0], key[1], t): n for t, n in zip(ts, ts[1:] + [None])})
+    assert {(r.a, r.b, r.t): r.nxt for r in out.collect()} == expected
+    chunks = (df.repartitionByRange(8, "a", "b", "t").where("a = 1")
+              .selectExpr("spark_partition_id() AS p").distinct().count())
+    assert chunks > 1
