@@ -99,7 +99,7 @@ def test_next_in_order_splits_a_hot_key_across_chunks(spark):
     cold = [(2, k, t) for k in range(5) for t in (5, 1, 3)]
     df = spark.createDataFrame(hot + cold, "a int, b int, t int")
     out = next_in_order(df, ["a", "b"], "t", "nxt", chunks=8)
-    assert out.select("__chunk" if "__chunk" in out.columns else "t").count() == len(hot) + len(cold)
+    assert out.columns == ["a", "b", "t", "nxt"] and out.count() == len(hot) + len(cold)
     expected = {}
     for key in {(a, b) for a, b, _ in hot + cold}:
         ts = sorted(t for a, b, t in hot + cold if (a, b) == key)
