@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridhouse.operators.columns import col, select_columns
+from gridhouse.operators.columns import select_columns
 from gridhouse.operators.joins import attach_by_key, inner_lookup, left_lookup, role_lookup
 from gridhouse.operators.quality import missing_attributes
 from gridhouse.operators.reshape import keep_first, ordering, pivot_attributes

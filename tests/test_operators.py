@@ -1,6 +1,5 @@
 """Edge cases of the single operators, on small rows built by each test."""
 
-import datetime as dt
 import os
 
 import pytest
