@@ -76,6 +76,8 @@ def table_name(database: str, table: str) -> str:
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if needed, at ``location`` when given."""
+    if spark.catalog.databaseExists(database):
+        return
     ddl = f"CREATE DATABASE IF NOT EXISTS {quote(database)}"
     if location:
         ddl += f" LOCATION '{location}'"
