@@ -4,6 +4,7 @@ from gridhouse.sources.parquet import (
     SourceRoot,
     VintageNotFound,
     prior_vintage,
+    require_vintage,
     scan_parquet,
     scan_vintage,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "VintageNotFound",
     "declared_schema",
     "prior_vintage",
+    "require_vintage",
     "scan_parquet",
     "scan_vintage",
 ]

@@ -52,6 +52,22 @@ def scan_vintage(
     return rows if keep_column else rows.drop(column)
 
 
+def require_vintage(tables: dict[str, DataFrame], vintage: int, column: str = "year") -> None:
+    """Fail unless every table stores rows of ``vintage``, checking all tables in one job.
+
+    Each table contributes at most one row (its first match), so the check stops early.
+    """
+    probes = [df.where(F.col(column) == F.lit(vintage)).select(F.lit(name).alias("t")).limit(1)
+              for name, df in tables.items()]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    found = {r["t"] for r in union.collect()}
+    missing = [name for name in tables if name not in found]
+    if missing:
+        raise VintageNotFound(f"no rows stored for vintage {vintage} in {missing}")
+
+
 def prior_vintage(run_date) -> int:
     """The vintage a run on ``run_date`` loads: the calendar year before it."""
     return run_date.year - 1
