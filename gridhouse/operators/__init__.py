@@ -24,6 +24,7 @@ from gridhouse.operators.reshape import (
     count_by,
     distinct_rows,
     keep_first,
+    next_in_order,
     ordering,
     pivot_attributes,
     union_by_name,
@@ -44,6 +45,7 @@ __all__ = [
     "join_chain",
     "keep_first",
     "left_lookup",
+    "next_in_order",
     "null_safe_join",
     "ordering",
     "pivot_attributes",

@@ -19,6 +19,7 @@ from gridhouse.plans.plant_profile import plant_profile_from, plant_profile_sql
 from gridhouse.plans.profile_spec import profile_columns
 from gridhouse.session import new_scratch_dir
 from gridhouse.sinks.parquet import write_parquet
+from gridhouse.plans.sql_text import quoted_name, text_literal
 from gridhouse.sources.parquet import SourceRoot
 
 KEYS = ["id_ftaplicada", "id_fte_dato"]
@@ -235,17 +236,11 @@ def _change_log_sql(cutoff: dt.datetime = DEFAULT_CUTOFF) -> str:
                   f"OR fta_fechamodificacion < TIMESTAMPTZ '{cut}+00')")
     columns = [c for c in profile_columns() if c != "id_central"]
 
-    def q(c):
-        return '"' + c.replace('"', '""') + '"'
-
-    def lit(c):
-        return "'" + c.replace("'", "''") + "'"
-
     parts = "\nUNION ALL ".join(
-        f"SELECT coalesce(o.id_central, n.id_central) AS id_central, {lit(c)} AS column_name, "
-        f"CAST(o.{q(c)} AS VARCHAR) AS old_value, CAST(n.{q(c)} AS VARCHAR) AS new_value, "
+        f"SELECT coalesce(o.id_central, n.id_central) AS id_central, {text_literal(c)} AS column_name, "
+        f"CAST(o.{quoted_name(c)} AS VARCHAR) AS old_value, CAST(n.{quoted_name(c)} AS VARCHAR) AS new_value, "
         f"CASE WHEN o.id_central IS NULL THEN 'added' WHEN n.id_central IS NULL THEN 'removed' "
-        f"WHEN CAST(o.{q(c)} AS VARCHAR) IS DISTINCT FROM CAST(n.{q(c)} AS VARCHAR) THEN 'updated' END AS change "
+        f"WHEN CAST(o.{quoted_name(c)} AS VARCHAR) IS DISTINCT FROM CAST(n.{quoted_name(c)} AS VARCHAR) THEN 'updated' END AS change "
         f"FROM o FULL JOIN n ON o.id_central = n.id_central"
         for c in columns)
     return (f"WITH o AS ({plant_profile_sql(old_values)}),\nn AS ({plant_profile_sql()})\n"

@@ -31,6 +31,7 @@ from gridhouse.plans.profile_spec import (
     PROFILE_LABELS,
 )
 from gridhouse.plans.registry_checks import is_filled
+from gridhouse.plans.sql_text import quoted_name, text_literal
 from gridhouse.sources.parquet import SourceRoot
 
 
@@ -182,19 +183,11 @@ def run_plant_attribute_text_typing(spark: SparkSession, root: str) -> DataFrame
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
 
-def _q(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _lit(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"
-
-
 _PROFILE_CTE = "WITH p AS ({profile})"
 
 _CAPACITY_SQL_BODY = f"""
-, t AS (SELECT id_central, {_q(CAPACITY_LABEL)} AS capacidad_texto,
-               trim(regexp_replace(trim({_q(CAPACITY_LABEL)}), '(?i)mw$', '')) AS v FROM p)
+, t AS (SELECT id_central, {quoted_name(CAPACITY_LABEL)} AS capacidad_texto,
+               trim(regexp_replace(trim({quoted_name(CAPACITY_LABEL)}), '(?i)mw$', '')) AS v FROM p)
 SELECT id_central, capacidad_texto,
        CASE WHEN regexp_full_match(v, '-?[0-9]+([.,][0-9]+)?')
             THEN CAST(replace(v, ',', '.') AS DOUBLE) END AS capacidad_mw
@@ -202,8 +195,8 @@ FROM t
 """
 
 _DATE_SQL_BODY = f"""
-, t AS (SELECT id_central, {_q(COMMISSION_DATE_LABEL)} AS fecha_texto,
-               trim({_q(COMMISSION_DATE_LABEL)}) AS v FROM p)
+, t AS (SELECT id_central, {quoted_name(COMMISSION_DATE_LABEL)} AS fecha_texto,
+               trim({quoted_name(COMMISSION_DATE_LABEL)}) AS v FROM p)
 SELECT id_central, fecha_texto,
   CASE WHEN regexp_full_match(v, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN CAST(try_strptime(v, '%d-%m-%Y') AS DATE)
        WHEN regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(v, '%Y-%m-%d') AS DATE)
@@ -214,8 +207,8 @@ FROM t
 
 _FILL_SQL_BODY = ("\nSELECT label, plants, filled, CASE WHEN plants > 0 THEN filled / plants END AS fill_ratio FROM (\n"
                   + "\nUNION ALL ".join(
-                      f"SELECT {_lit(label)} AS label, count(*) AS plants, count(*) FILTER "
-                      f"(WHERE {_q(label)} IS NOT NULL AND trim({_q(label)}) <> '') AS filled FROM p"
+                      f"SELECT {text_literal(label)} AS label, count(*) AS plants, count(*) FILTER "
+                      f"(WHERE {quoted_name(label)} IS NOT NULL AND trim({quoted_name(label)}) <> '') AS filled FROM p"
                       for label in PROFILE_LABELS)
                   + ")")
 

@@ -32,6 +32,7 @@ from gridhouse.plans.profile_spec import (
     UNIT_COUNT_COLUMN,
     profile_columns,
 )
+from gridhouse.plans.sql_text import quoted_name, text_literal
 from gridhouse.sources.parquet import SourceRoot
 
 ATTRIBUTE_TYPE = 3
@@ -397,14 +398,6 @@ def run_plant_profile_publish(spark: SparkSession, root: str, out_dir: str | Non
 # Reference SQL (DuckDB, tables as views under their names)
 # ---------------------------------------------------------------------------------------
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("'", "''") + "'"
-
-
-def _sql_name(value: str) -> str:
-    return '"' + value.replace('"', '""') + '"'
-
-
 _IDS_SQL = ", ".join(str(i) for i in PROFILE_CONCEPT_IDS)
 
 COMPANY_GROUPS_SQL = """
@@ -471,7 +464,7 @@ FROM centrales c
 LEFT JOIN instalaciones i ON i.id_central = c.id_central AND i.id_instalaciontipo = 4
 """
 
-_LABELS_VALUES_SQL = ", ".join(f"({_sql_text(label)})" for label in PROFILE_LABELS)
+_LABELS_VALUES_SQL = ", ".join(f"({text_literal(label)})" for label in PROFILE_LABELS)
 
 MISSING_ATTRIBUTE_LABELS_SQL = f"""
 WITH a AS ({PLANT_ATTRIBUTES_SQL}),
@@ -483,14 +476,14 @@ GROUP BY l.label
 """
 
 _PIVOT_COLUMNS_SQL = ",\n       ".join(
-    f"max(CASE WHEN conceptonombre = {_sql_text(label)} THEN fta_datovalortexto END) "
-    f"AS {_sql_name(label)}"
+    f"max(CASE WHEN conceptonombre = {text_literal(label)} THEN fta_datovalortexto END) "
+    f"AS {quoted_name(label)}"
     for label in PROFILE_LABELS
 )
 
 _PROFILE_SELECT_SQL = ", ".join(
     (f"m.{c}" if c in MASTER_COLUMNS else "u.cantidad_unidades" if c == UNIT_COUNT_COLUMN
-     else f"p.{_sql_name(c)}")
+     else f"p.{quoted_name(c)}")
     for c in profile_columns()
 )
 
