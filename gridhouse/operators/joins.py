@@ -2,8 +2,9 @@
 
 The join algorithm is left to the planner: a side whose estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and adaptive execution re-plans with
-measured sizes (broadcast conversion, skew-join splitting). Nothing here forces a
-broadcast, because a caller's lookup table may be large.
+measured sizes (broadcast conversion, skew-join splitting). A broadcast is only requested
+explicitly through :func:`broadcast_if_small`, after counting the lookup, because a
+caller's lookup table may be large.
 
 Keys match with ``=`` by default (NULL matches nothing). ``null_safe=True`` makes NULL
 match NULL; many NULL keys on both sides then multiply rows, so it is opt-in.
@@ -14,9 +15,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridhouse.operators.columns import col, rename_columns
 
+# Largest lookup, in rows, that is broadcast on a measured count.
+BROADCAST_MAX_ROWS = 100_000
+
 
 def _key_condition(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
                    null_safe: bool) -> Column:
@@ -24,6 +29,18 @@ def _key_condition(left: DataFrame, right: DataFrame, left_on: str, right_on: st
     return lhs.eqNullSafe(rhs) if null_safe else lhs == rhs
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a lookup for broadcast when it holds at most ``max_rows`` rows.
+
+    The size is measured (one job that stops after ``max_rows + 1`` rows), not estimated, so
+    the broadcast is planned up front and the large side of the join keeps its existing
+    partitioning. A larger lookup is left to the planner, which shuffles both sides.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def null_safe_join(
     left: DataFrame,
     right: DataFrame,

@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhouse.operators.columns import select_columns
-from gridhouse.operators.joins import attach_by_key, inner_lookup, left_lookup, role_lookup
+from gridhouse.operators.joins import (
+    attach_by_key,
+    broadcast_if_small,
+    inner_lookup,
+    left_lookup,
+    role_lookup,
+)
 from gridhouse.operators.quality import missing_attributes
 from gridhouse.operators.reshape import keep_first, ordering, pivot_attributes
 from gridhouse.plans.profile_spec import (
@@ -157,12 +163,13 @@ def plant_attributes(
 ) -> DataFrame:
     """Long attribute rows: one per match of the six-hop chain, allow-listed concepts only.
 
-    The inner joins are reordered for size: the fixed field->concept lookup filters the
-    sheet values first (usually by broadcast), then the values meet the plants' sheets on
-    the sheet id, so the largest table is shuffled at most once. Repeated value rows stay
+    The inner joins are reordered for size: the field->concept lookup (one row per standard
+    field at most) filters the sheet values first, broadcast after a measured size check,
+    then the values meet the plants' sheets on the sheet id, so the largest table is
+    shuffled at most once, and not at all when it is bucketed on the sheet id. Repeated value rows stay
     repeated; NULL keys match nothing; values are copied as stored.
     """
-    lookup = field_concepts(ft_estandar_datos, datos_tecnicos, conceptos, concept_ids)
+    lookup = broadcast_if_small(field_concepts(ft_estandar_datos, datos_tecnicos, conceptos, concept_ids))
     values = ft_aplicada_datos.select("id_ftaplicada", "id_fte_dato", "fta_datovalortexto")
     values = inner_lookup(values, lookup, "id_fte_dato", "id_fte_dato")
     sheets = plant_sheets(centrales, instalaciones, ft_aplicadas)

@@ -10,6 +10,7 @@ from gridhouse.sinks.parquet import (
     publish_zones,
     register_table,
     table_name,
+    write_bucketed,
     write_parquet,
     write_partitioned,
     write_verbatim_names,
@@ -25,6 +26,7 @@ __all__ = [
     "publish_zones",
     "register_table",
     "table_name",
+    "write_bucketed",
     "write_parquet",
     "write_partitioned",
     "write_verbatim_names",

@@ -203,6 +203,28 @@ def register_table(
     return spark.table(name)
 
 
+def write_bucketed(
+    df: DataFrame,
+    path: str,
+    database: str,
+    table: str,
+    buckets: int,
+    by: Sequence[str],
+    compression: str = "gzip",
+) -> DataFrame:
+    """Store ``df`` as a catalogued table hashed into ``buckets`` files by ``by``, each sorted.
+
+    Later joins and aggregations on ``by`` read the buckets as already partitioned, so the
+    bucketed side is not shuffled again. The table is replaced whole.
+    """
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    name = table_name(database, table)
+    (df.write.mode("overwrite").option("compression", compression).option("path", path)
+     .bucketBy(buckets, *by).sortBy(*by).saveAsTable(name))
+    return spark.table(name)
+
+
 @dataclass(frozen=True)
 class ZoneTarget:
     """One copy of a published table: its path, database and table name."""

@@ -103,3 +103,25 @@ def test_fused_pivot_equals_first_then_pivot(spark, rows):
         expected.setdefault((k, label), v)
     got = {(r["k"], r["label"]): r["v"] for r in first.collect()}
     assert got == expected
+
+
+def test_bucketed_staging_keeps_the_sheet_values_unshuffled(spark, tmp_dir):
+    from gridhouse.plans.registry_staging import stage_registry
+
+    raw = SourceRoot(spark, sf_dir("sf0.001"))
+    staged = stage_registry(raw, "registry_stage_test", tmp_dir, 4)
+    got = plant_profile.attributes_from(staged)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, plant_profile.attributes_from(raw).collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = formatted_plan(plant_profile.attributes_from(staged))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    import re
+
+    scan = re.search(r"\n\(\d+\) Scan parquet spark_catalog\.registry_stage_test\.ft_aplicada_datos\n(.*?)\n\n",
+                     plan, re.S).group(1)
+    assert "Bucketed: true" in scan
+    assert plan.count("Exchange hashpartitioning(id_ftaplicada") <= 1
