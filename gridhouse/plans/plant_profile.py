@@ -21,16 +21,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridhouse.operators.columns import select_columns
+from gridhouse.operators.columns import filter_equals, filter_in, select_columns
 from gridhouse.operators.joins import (
     attach_by_key,
     broadcast_if_small,
+    expand_children,
     inner_lookup,
+    join_chain,
     left_lookup,
     role_lookup,
 )
 from gridhouse.operators.quality import missing_attributes
-from gridhouse.operators.reshape import keep_first, ordering, pivot_attributes
+from gridhouse.operators.reshape import count_by, keep_first, ordering, pivot_attributes
 from gridhouse.plans.profile_spec import (
     MASTER_COLUMNS,
     PROFILE_CONCEPT_IDS,
@@ -128,11 +130,11 @@ def field_concepts(
     items = datos_tecnicos.select("id_datotecnico", "id_concepto")
     concepts = conceptos.select("id_concepto", "conceptonombre")
     if concept_ids is not None:
-        items = items.where(F.col("id_concepto").isin(list(concept_ids)))
-        concepts = concepts.where(F.col("id_concepto").isin(list(concept_ids)))
+        items = filter_in(items, "id_concepto", concept_ids)
+        concepts = filter_in(concepts, "id_concepto", concept_ids)
     fields = ft_estandar_datos.select("id_fte_dato", "id_datotecnico")
-    return inner_lookup(inner_lookup(fields, items, "id_datotecnico", "id_datotecnico"),
-                        concepts, "id_concepto", "id_concepto")
+    return join_chain(fields, [(items, "id_datotecnico", "id_datotecnico"),
+                               (concepts, "id_concepto", "id_concepto")], how="inner", null_safe=False)
 
 
 def plant_sheets(
@@ -200,11 +202,8 @@ def first_attributes(attributes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 def _units_per_plant(instalaciones: DataFrame) -> DataFrame:
-    return (
-        instalaciones.where((F.col("id_instalaciontipo") == UNIT_TYPE) & F.col("id_central").isNotNull())
-        .groupBy("id_central")
-        .agg(F.count(F.lit(1)).alias("units"))
-    )
+    """Generating units per plant id; units without a plant form no group."""
+    return count_by(filter_equals(instalaciones, "id_instalaciontipo", UNIT_TYPE), "id_central", "units")
 
 
 def plant_unit_counts(centrales: DataFrame, instalaciones: DataFrame) -> DataFrame:
@@ -234,10 +233,10 @@ def plant_unit_counts_exact(centrales: DataFrame, instalaciones: DataFrame) -> D
 def plant_units_expanded(centrales: DataFrame, instalaciones: DataFrame) -> DataFrame:
     """Each plant with each of its generating units; a plant without units keeps one row."""
     plants = centrales.select("id_central", "centralnombre")
-    units = instalaciones.where(F.col("id_instalaciontipo") == UNIT_TYPE).select(
+    units = filter_equals(instalaciones, "id_instalaciontipo", UNIT_TYPE).select(
         "id_central", "id_instalacion", "instalacionnombre"
     )
-    return left_lookup(plants, units, "id_central", "id_central").select(
+    return expand_children(plants, units, "id_central", "id_central").select(
         "id_central", "centralnombre", "id_instalacion", "instalacionnombre"
     )
 

@@ -6,6 +6,7 @@ from gridhouse.sources.parquet import (
     prior_vintage,
     require_vintage,
     scan_parquet,
+    scan_prior_year,
     scan_vintage,
 )
 from gridhouse.sources.schemas import (
@@ -27,5 +28,6 @@ __all__ = [
     "prior_vintage",
     "require_vintage",
     "scan_parquet",
+    "scan_prior_year",
     "scan_vintage",
 ]

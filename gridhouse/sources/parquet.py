@@ -52,6 +52,16 @@ def scan_vintage(
     return rows if keep_column else rows.drop(column)
 
 
+def scan_prior_year(spark: SparkSession, root: str, run_date, column: str = "year",
+                    schema=None) -> DataFrame:
+    """Rows of the vintage before ``run_date``'s year from the dataset at ``root``.
+
+    On a ``year=<v>`` layout this prunes to one folder; the storage column is dropped, and a
+    vintage that was never stored is an error rather than an empty result.
+    """
+    return scan_vintage(scan_parquet(spark, root, schema=schema), prior_vintage(run_date), column)
+
+
 def require_vintage(tables: dict[str, DataFrame], vintage: int, column: str = "year") -> None:
     """Fail unless every table stores rows of ``vintage``, checking all tables in one job.
 
