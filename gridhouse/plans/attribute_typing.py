@@ -24,7 +24,7 @@ from gridhouse.functions.parsing import (
 from gridhouse.functions.text import name_key
 from gridhouse.operators.columns import col
 from gridhouse.operators.joins import left_lookup
-from gridhouse.plans.plant_profile import plant_profile_from
+from gridhouse.plans.plant_profile import PLANT_PROFILE_SQL, plant_profile_from
 from gridhouse.plans.profile_spec import (
     CAPACITY_LABEL,
     COMMISSION_DATE_LABEL,
@@ -214,8 +214,6 @@ _FILL_SQL_BODY = ("\nSELECT label, plants, filled, CASE WHEN plants > 0 THEN fil
 
 
 def _with_profile(body: str) -> str:
-    from gridhouse.plans.plant_profile import PLANT_PROFILE_SQL
-
     return _PROFILE_CTE.format(profile=PLANT_PROFILE_SQL) + body
 
 

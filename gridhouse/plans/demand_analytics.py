@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gridhouse.functions.text import MONTHS, month_code, region_numeral, roman_of
 from gridhouse.operators.reshape import union_by_name
 from gridhouse.operators.sketches import approx_quantiles, distinct_estimate, distinct_sketch
+from gridhouse.session import new_scratch_dir
 from gridhouse.sinks.parquet import write_parquet
 from gridhouse.sources.parquet import SourceRoot
 
@@ -35,11 +36,6 @@ def scenario_rows(medium: DataFrame, high: DataFrame) -> DataFrame:
     ])
 
 
-def _sum_or_null(c: Column) -> Column:
-    """Sum of the non-NULL values, NULL when there is none."""
-    return F.sum(c)
-
-
 # ---------------------------------------------------------------------------------------
 # Totals
 # ---------------------------------------------------------------------------------------
@@ -47,7 +43,7 @@ def _sum_or_null(c: Column) -> Column:
 def demand_annual_by_bus(rows: DataFrame) -> DataFrame:
     """Total demand and row count per scenario, vintage, bus and forecast year."""
     return rows.groupBy("escenario", "year", "nombre_barra", "ano").agg(
-        _sum_or_null(F.col("MedidaHoraria2")).alias("total"),
+        F.sum("MedidaHoraria2").alias("total"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -55,7 +51,7 @@ def demand_annual_by_bus(rows: DataFrame) -> DataFrame:
 def demand_by_region(rows: DataFrame) -> DataFrame:
     """Total demand and row count per scenario, vintage, forecast year and region number."""
     return rows.groupBy("escenario", "year", "ano", "reg_num").agg(
-        _sum_or_null(F.col("MedidaHoraria2")).alias("total"),
+        F.sum("MedidaHoraria2").alias("total"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -406,8 +402,6 @@ def run_demand_region_mismatch(spark, root):
 
 
 def run_demand_row_validation(spark, root, quarantine_path: str | None = None):
-    from gridhouse.session import new_scratch_dir
-
     path = quarantine_path or new_scratch_dir(spark, "demand-quarantine")
     return quarantine_demand_rows(_rows(spark, root), path)[0]
 
