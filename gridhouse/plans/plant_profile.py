@@ -130,7 +130,8 @@ def field_concepts(
     """Standard sheet field -> technical item -> concept, optionally limited to some concepts.
 
     These three tables are small and fixed, so this lookup is resolved first and the large
-    sheet-value table meets it once.
+    sheet-value table meets it once. Items and concepts are broadcast after a measured size
+    check, so the lookup itself is built without shuffles.
     """
     items = datos_tecnicos.select("id_datotecnico", "id_concepto")
     concepts = conceptos.select("id_concepto", "conceptonombre")
@@ -138,8 +139,9 @@ def field_concepts(
         items = filter_in(items, "id_concepto", concept_ids)
         concepts = filter_in(concepts, "id_concepto", concept_ids)
     fields = ft_estandar_datos.select("id_fte_dato", "id_datotecnico")
-    return join_chain(fields, [(items, "id_datotecnico", "id_datotecnico"),
-                               (concepts, "id_concepto", "id_concepto")], how="inner", null_safe=False)
+    return join_chain(fields, [(broadcast_if_small(items), "id_datotecnico", "id_datotecnico"),
+                               (broadcast_if_small(concepts), "id_concepto", "id_concepto")],
+                      how="inner", null_safe=False)
 
 
 def plant_sheets(
