@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.functions.text import name_key
 from gridhouse.operators.joins import inner_lookup, left_lookup
-from gridhouse.operators.quality import duplicate_stats, reference_check
+from gridhouse.operators.quality import duplicate_stats, reference_checks
 from gridhouse.operators.sketches import distinct_estimate, distinct_sketch
 from gridhouse.plans.profile_spec import PROFILE_CONCEPT_IDS
 from gridhouse.sources.parquet import SourceRoot
@@ -104,15 +104,11 @@ REGISTRY_REFERENCES = [
 
 
 def orphan_references(sources: SourceRoot, references=REGISTRY_REFERENCES) -> DataFrame:
-    """NULL and dangling rows of every registry foreign key."""
-    parts = [
-        reference_check(sources[ct], cc, sources[pt], pc, f"{ct}.{cc}", f"{pt}.{pc}")
+    """NULL and dangling rows of every registry foreign key, all checked in one plan."""
+    return reference_checks([
+        (sources[ct], cc, sources[pt], pc, f"{ct}.{cc}", f"{pt}.{pc}")
         for ct, cc, pt, pc in references
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ])
 
 
 # ---------------------------------------------------------------------------------------
