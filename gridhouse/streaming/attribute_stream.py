@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridhouse.plans.attribute_history import CURRENT_COLUMNS, KEYS, MODIFIED, VALUE, latest_first
 from gridhouse.session import new_scratch_dir
+from gridhouse.sinks.parquet import write_parquet
 from gridhouse.streaming.changelog import changelog_writer, read_latest
 from gridhouse.streaming.sources import stream_table
 
@@ -52,6 +53,16 @@ def read_current_values(spark: SparkSession, log_path: str) -> DataFrame:
     return read_latest(spark, log_path, KEYS, [VALUE, MODIFIED]).select(*CURRENT_COLUMNS)
 
 
+def materialize_current_values(spark: SparkSession, log_path: str, out_path: str) -> DataFrame:
+    """Write the current values resolved from the change log as a plain table and return it.
+
+    Readers that want one row per field without resolving the log read this copy; it is
+    rebuilt whole from the log, so rerunning it is safe at any time.
+    """
+    write_parquet(read_current_values(spark, log_path), out_path, "overwrite")
+    return spark.read.parquet(out_path)
+
+
 def stream_current_values(spark: SparkSession, folder: str, log_path: str, checkpoint: str,
                           file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file now in ``folder`` and return the current values."""

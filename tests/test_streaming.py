@@ -1,6 +1,9 @@
 """Streaming loads stopped and restarted from their checkpoints."""
 
 import datetime as dt
+import glob
+import os
+import shutil
 
 from gridhouse.plans import attribute_history as ah
 from gridhouse.plans import demand_forecast as dfc
@@ -15,9 +18,6 @@ def drop_file(spark, rows, table, folder, name):
     """Deliver one Parquet file of rows into the watched folder."""
     df = spark.createDataFrame(rows, declared_schema(table)).coalesce(1)
     df.write.mode("overwrite").parquet(f"{folder}/staging/{name}")
-    import glob
-    import shutil
-
     part = glob.glob(f"{folder}/staging/{name}/part-*.parquet")[0]
     shutil.copy(part, f"{folder}/in/{name}.parquet")
 
@@ -31,8 +31,6 @@ def demand_row(point, ano, value, vintage):
 
 
 def test_forecast_stream_resumes_without_loss_or_duplicates(spark, tmp_dir):
-    import os
-
     os.makedirs(f"{tmp_dir}/in")
     out, ck = f"{tmp_dir}/fact", f"{tmp_dir}/ck"
     medium_1 = [demand_row("P1", 2030, 1.0, 2024), demand_row("P1", 2030, 1.0, 2024)]
@@ -53,8 +51,6 @@ def test_forecast_stream_resumes_without_loss_or_duplicates(spark, tmp_dir):
 
 
 def test_current_values_stream_handles_late_and_repeated_rows(spark, tmp_dir):
-    import os
-
     os.makedirs(f"{tmp_dir}/in")
     log, ck = f"{tmp_dir}/log", f"{tmp_dir}/ck"
     # Made-up sheet values arriving in three files.
@@ -71,11 +67,11 @@ def test_current_values_stream_handles_late_and_repeated_rows(spark, tmp_dir):
         batch = ah.current_values(spark.createDataFrame(seen, declared_schema("ft_aplicada_datos")))
         assert bag(out) == bag(batch)
     assert bag(out) == [(1, 10, "a", T(2021, 1, 1)), (1, 11, "w", T(2020, 1, 1)), (2, 10, None, None)]
+    copy = ast.materialize_current_values(spark, log, f"{tmp_dir}/current")
+    assert bag(copy) == bag(out)
 
 
 def test_monthly_change_counts_include_late_rows(spark, tmp_dir):
-    import os
-
     os.makedirs(f"{tmp_dir}/in")
     log, ck = f"{tmp_dir}/log", f"{tmp_dir}/ck"
     drop_file(spark, [(1, 10, "a", T(2021, 3, 5)), (2, 10, "a", T(2021, 3, 31, 23, 59))],
