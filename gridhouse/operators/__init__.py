@@ -13,6 +13,7 @@ from gridhouse.operators.columns import (
 )
 from gridhouse.operators.joins import (
     attach_by_key,
+    broadcast_if_small,
     expand_children,
     inner_lookup,
     join_chain,
@@ -33,6 +34,7 @@ from gridhouse.operators.reshape import (
 __all__ = [
     "add_constants",
     "attach_by_key",
+    "broadcast_if_small",
     "col",
     "count_by",
     "derive_partition_column",
