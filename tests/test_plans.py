@@ -125,3 +125,13 @@ def test_bucketed_staging_keeps_the_sheet_values_unshuffled(spark, tmp_dir):
                      plan, re.S).group(1)
     assert "Bucketed: true" in scan
     assert plan.count("Exchange hashpartitioning(id_ftaplicada") <= 1
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 3) | st.none(), st.sampled_from(["x", "y", None])),
+                         max_size=6), min_size=1, max_size=3))
+def test_union_count_is_the_sum_of_its_inputs(spark, tables):
+    from gridhouse.operators.reshape import union_by_name
+
+    frames = [spark.createDataFrame(rows, "a int, b string") for rows in tables]
+    assert union_by_name(frames).count() == sum(len(rows) for rows in tables)
