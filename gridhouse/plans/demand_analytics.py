@@ -353,72 +353,72 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
     return scenario_rows(s["demanda_medio"], s["demanda_alto"])
 
 
-def run_demand_annual_by_bus(spark, root):
+def run_demand_annual_by_bus(spark: SparkSession, root: str) -> DataFrame:
     return demand_annual_by_bus(_rows(spark, root))
 
 
-def run_demand_by_region(spark, root):
+def run_demand_by_region(spark: SparkSession, root: str) -> DataFrame:
     return demand_by_region(_rows(spark, root))
 
 
-def run_demand_top_buses(spark, root):
+def run_demand_top_buses(spark: SparkSession, root: str) -> DataFrame:
     return demand_top_buses(_rows(spark, root))
 
 
-def run_demand_month_share(spark, root):
+def run_demand_month_share(spark: SparkSession, root: str) -> DataFrame:
     return demand_month_share(_rows(spark, root))
 
 
-def run_demand_peak_month(spark, root):
+def run_demand_peak_month(spark: SparkSession, root: str) -> DataFrame:
     return demand_peak_month(_rows(spark, root))
 
 
-def run_demand_growth_rate(spark, root):
+def run_demand_growth_rate(spark: SparkSession, root: str) -> DataFrame:
     return demand_growth_rate(_rows(spark, root))
 
 
-def run_demand_vintage_revision(spark, root):
+def run_demand_vintage_revision(spark: SparkSession, root: str) -> DataFrame:
     return demand_vintage_revision(SourceRoot(spark, root)["demanda_medio"])
 
 
-def run_demand_scenario_gap(spark, root):
+def run_demand_scenario_gap(spark: SparkSession, root: str) -> DataFrame:
     return demand_scenario_gap(_rows(spark, root))
 
 
-def run_demand_scenario_coverage(spark, root):
+def run_demand_scenario_coverage(spark: SparkSession, root: str) -> DataFrame:
     return demand_scenario_coverage(_rows(spark, root))
 
 
-def run_demand_latest_vintage(spark, root):
+def run_demand_latest_vintage(spark: SparkSession, root: str) -> DataFrame:
     return demand_latest_vintage(_rows(spark, root))
 
 
-def run_demand_key_conflicts(spark, root):
+def run_demand_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return demand_key_conflicts(_rows(spark, root))
 
 
-def run_demand_region_mismatch(spark, root):
+def run_demand_region_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return demand_region_mismatch(_rows(spark, root))
 
 
-def run_demand_row_validation(spark, root, quarantine_path: str | None = None):
+def run_demand_row_validation(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     path = quarantine_path or new_scratch_dir(spark, "demand-quarantine")
     return quarantine_demand_rows(_rows(spark, root), path)[0]
 
 
-def run_demand_outlier_flags(spark, root):
+def run_demand_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     return demand_outlier_flags(_rows(spark, root))
 
 
-def run_demand_trend_fit(spark, root):
+def run_demand_trend_fit(spark: SparkSession, root: str) -> DataFrame:
     return demand_trend_fit(_rows(spark, root))
 
 
-def run_approx_points_per_bus(spark, root):
+def run_approx_points_per_bus(spark: SparkSession, root: str) -> DataFrame:
     return approx_points_per_bus(_rows(spark, root))
 
 
-def run_approx_demand_quantiles(spark, root):
+def run_approx_demand_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_demand_quantiles(_rows(spark, root))
 
 

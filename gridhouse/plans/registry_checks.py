@@ -263,59 +263,59 @@ def plants_per_commune_type(centrales: DataFrame, comunas: DataFrame,
 # Runners
 # ---------------------------------------------------------------------------------------
 
-def run_source_schema_check(spark, root):
+def run_source_schema_check(spark: SparkSession, root: str) -> DataFrame:
     return source_schema_check(spark, SourceRoot(spark, root))
 
 
-def run_duplicate_rows_report(spark, root):
+def run_duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_rows_report(SourceRoot(spark, root))
 
 
-def run_orphan_references(spark, root):
+def run_orphan_references(spark: SparkSession, root: str) -> DataFrame:
     return orphan_references(SourceRoot(spark, root))
 
 
-def run_namesake_plants(spark, root):
+def run_namesake_plants(spark: SparkSession, root: str) -> DataFrame:
     return namesake_plants(SourceRoot(spark, root)["centrales"])
 
 
-def run_company_name_variants(spark, root):
+def run_company_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return company_name_variants(SourceRoot(spark, root)["empresas"])
 
 
-def run_concept_label_collisions(spark, root):
+def run_concept_label_collisions(spark: SparkSession, root: str) -> DataFrame:
     return concept_label_collisions(SourceRoot(spark, root)["conceptos"])
 
 
-def run_standard_field_concepts(spark, root):
+def run_standard_field_concepts(spark: SparkSession, root: str) -> DataFrame:
     s = SourceRoot(spark, root)
     return standard_field_concepts(s["ft_estandar_datos"], s["datos_tecnicos"], s["conceptos"])
 
 
-def run_sheet_completeness(spark, root):
+def run_sheet_completeness(spark: SparkSession, root: str) -> DataFrame:
     s = SourceRoot(spark, root)
     return sheet_completeness(s["ft_aplicadas"], s["ft_aplicada_datos"], s["ft_estandar_datos"])
 
 
-def run_sheet_value_conflicts(spark, root):
+def run_sheet_value_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return sheet_value_conflicts(SourceRoot(spark, root)["ft_aplicada_datos"])
 
 
-def run_approx_field_value_cardinality(spark, root):
+def run_approx_field_value_cardinality(spark: SparkSession, root: str) -> DataFrame:
     return approx_field_value_cardinality(SourceRoot(spark, root)["ft_aplicada_datos"])
 
 
-def run_installations_by_type(spark, root):
+def run_installations_by_type(spark: SparkSession, root: str) -> DataFrame:
     s = SourceRoot(spark, root)
     return installations_by_type(s["centrales"], s["instalaciones"])
 
 
-def run_plants_per_owner(spark, root):
+def run_plants_per_owner(spark: SparkSession, root: str) -> DataFrame:
     s = SourceRoot(spark, root)
     return plants_per_owner(s["centrales"], s["empresas"])
 
 
-def run_plants_per_commune_type(spark, root):
+def run_plants_per_commune_type(spark: SparkSession, root: str) -> DataFrame:
     s = SourceRoot(spark, root)
     return plants_per_commune_type(s["centrales"], s["comunas"], s["centrales_tipos"])
 
