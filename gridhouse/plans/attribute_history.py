@@ -94,7 +94,7 @@ def upsert_current_values(spark: SparkSession, changes: DataFrame, table_root: s
     number = 0 if last is None else last + 1
     target = f"{table_root}/snapshot={number}"
     write_parquet(merged, target, "overwrite")
-    write_parquet(spark.createDataFrame([(number,)], "snapshot bigint"), f"{table_root}/{SNAPSHOT_LOG}", "append")
+    write_parquet(spark.createDataFrame([(number,)], "snapshot bigint"), f"{table_root}/{SNAPSHOT_LOG}", "append", rebalance=False)
     return spark.read.parquet(target).select(*CURRENT_COLUMNS)
 
 

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gridhouse.operators.columns import quote
+from gridhouse.operators.columns import col, quote
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 
@@ -32,17 +32,20 @@ def write_parquet(
     mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
     compression: str = "gzip",
+    rebalance: bool = True,
 ) -> None:
     """Write ``df`` as a Parquet dataset without any index column.
 
-    A partitioned write is first rebalanced on the partition columns: adaptive execution
-    sizes the resulting tasks (splitting a hot partition value), so each partition folder
-    gets a few well-sized files instead of one small file per input task.
+    The rows are first rebalanced (on the partition columns when there are any): adaptive
+    execution then sizes the write tasks, splitting a hot partition value and merging small
+    pieces, so the output has a few well-sized files whatever the partitioning of ``df``,
+    including a persisted result whose cached partitioning cannot be coalesced. Turn
+    ``rebalance`` off for tiny single-row writes.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
     by = list(partition_by or [])
-    if by:
+    if rebalance:
         df = df.hint("rebalance", *by)
     writer = df.write.option("compression", compression)
     if mode == "overwrite_partitions":
@@ -215,12 +218,13 @@ def write_bucketed(
     """Store ``df`` as a catalogued table hashed into ``buckets`` files by ``by``, each sorted.
 
     Later joins and aggregations on ``by`` read the buckets as already partitioned, so the
-    bucketed side is not shuffled again. The table is replaced whole.
+    bucketed side is not shuffled again. The rows are hash-partitioned into ``buckets``
+    tasks first, so each bucket is written as one file. The table is replaced whole.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
     name = table_name(database, table)
-    (df.write.mode("overwrite").option("compression", compression).option("path", path)
+    (df.repartition(buckets, *[col(c) for c in by]).write.mode("overwrite").option("compression", compression).option("path", path)
      .bucketBy(buckets, *by).sortBy(*by).saveAsTable(name))
     return spark.table(name)
 

@@ -2,8 +2,10 @@
 
 Each micro-batch's updated rows are written to the partition ``batch_id=<n>`` of a
 change-log table with a dynamic partition overwrite, so a micro-batch replayed after a
-failure rewrites its own partition instead of adding to it. The current value of a key is
-its row in the highest batch; :func:`read_latest` resolves it with a grouped ``max_by``.
+failure rewrites its own partition instead of adding to it. Each batch is rebalanced first,
+so it lands in a few well-sized files however many state partitions produced it. The
+current value of a key is its row in the highest batch; :func:`read_latest` resolves it
+with a grouped ``max_by``.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch's updates under its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).hint("rebalance")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("compression", "gzip").partitionBy(BATCH_COLUMN).parquet(path))
 
