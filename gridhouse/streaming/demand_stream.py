@@ -53,10 +53,18 @@ def start_forecast_stream(
     load_year: int,
     available_now: bool = True,
     processing_time: str | None = None,
+    files_per_partition: int = 4,
 ) -> StreamingQuery:
-    """Start appending both scenario streams to the partitioned fact folder."""
+    """Start appending both scenario streams to the partitioned fact folder.
+
+    Each micro-batch is hash-partitioned on the partition columns plus a salt of
+    ``files_per_partition`` values, so a (vintage, year) folder receives at most that many
+    files per batch, and a hot folder is still written by several tasks.
+    """
     rows = union_by_name([conform_stream(medium, SCENARIO_MEDIUM, load_year),
                           conform_stream(high, SCENARIO_HIGH, load_year)])
+    salt = F.pmod(F.xxhash64(*[col(c) for c in FACT_COLUMNS]), F.lit(files_per_partition))
+    rows = rows.repartition(*[col(c) for c in PARTITION_COLUMNS], salt)
     writer = (rows.writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).option("compression", "gzip")
               .partitionBy(*PARTITION_COLUMNS).outputMode("append"))
