@@ -20,6 +20,7 @@ from gridhouse.operators.joins import (
     left_lookup,
     null_safe_join,
     role_lookup,
+    small_enough,
 )
 from gridhouse.operators.reshape import (
     count_by,
@@ -55,5 +56,6 @@ __all__ = [
     "rename_columns",
     "role_lookup",
     "select_columns",
+    "small_enough",
     "union_by_name",
 ]

@@ -41,6 +41,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def small_enough(frames: Sequence[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:
+    """For each frame, whether it holds at most ``max_rows`` rows, measured in one job.
+
+    Each frame contributes a count that stops after ``max_rows + 1`` rows.
+    """
+    probes = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+              for i, df in enumerate(frames)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    counts = {r["i"]: r["n"] for r in union.collect()}
+    return [counts[i] <= max_rows for i in range(len(frames))]
+
+
 def null_safe_join(
     left: DataFrame,
     right: DataFrame,
