@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridhouse.operators.columns import col, quote
+from gridhouse.session import scratch_root
 
 
 def count_by(df: DataFrame, key: str, alias: str) -> DataFrame:
@@ -115,11 +116,14 @@ def next_in_order(df: DataFrame, keys: Sequence[str], order: str, out: str,
     ``order`` must be distinct within a key. The rows are range-partitioned on
     (keys, order), so one key's rows may span several chunks and no key has to fit in one
     task; the next value is taken within each chunk, and a chunk's last row takes the first
-    value of the key's next chunk from a small per-chunk summary.
+    value of the key's next chunk from a small per-chunk summary. Range boundaries come from
+    a sample, so the chunked rows are checkpointed (to the shared checkpoint folder) before
+    both uses, which then see the same chunks.
     """
+    scratch_root(df.sparkSession)
     n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[col(k) for k in keys], col(order)).withColumn(
-        "__chunk", F.spark_partition_id())
+        "__chunk", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("__chunk", *[col(k) for k in keys]).orderBy(col(order))
     local = ranged.withColumn(out, F.lead(col(order)).over(within))
     bounds = ranged.groupBy(*[col(k) for k in keys], "__chunk").agg(
