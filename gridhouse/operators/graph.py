@@ -1,13 +1,12 @@
-"""Connected components of records linked by shared keys.
-
-Records are linked when they share a key value (for instance a normalised name). Instead
-of emitting every pair of records that share a key, which is quadratic in a hot key, the
-graph is kept bipartite: record -> key. Each round sends the smallest label of every key
-to its records (min-label propagation through the keys), with both steps as grouped
-aggregations that combine map-side. Each round also lets a record adopt its label's own
-label (pointer jumping), which halves label chains so long paths converge in few rounds.
-Labels are checkpointed every round, so lineage stays short and a lost executor recomputes
-at most one round.
+"""Connected components of records, linked directly or by shared keys.
+
+Records that share a key value (for instance a normalised name) are linked. Instead of
+emitting every pair of records that share a key, which is quadratic in a hot key, every
+record is linked once to its key's smallest record: a star per key. Each round a record
+takes the smallest label among its neighbours, then its label's own label (pointer
+jumping), so long chains shrink quickly. The loop ends when no label changes. Both steps
+are joins and grouped minima that combine map-side, and labels are checkpointed every
+round: lineage stays short and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -18,12 +17,34 @@ from pyspark.sql import functions as F
 from gridhouse.session import scratch_root
 
 
+def edge_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Label every record of an edge list with the smallest id of its component.
+
+    Edges are undirected; repeated edges, edges to itself and edges with a NULL end are
+    harmless. Returns ``id, component`` for each id that occurs in a complete edge.
+    """
+    scratch_root(edges.sparkSession)
+    pairs = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
+    links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = links.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("label")).checkpoint()
+    while True:
+        near = (links.join(labels, links["b"] == labels["id"]).groupBy("a")
+                .agg(F.min("label").alias("near")))
+        lower = (labels.join(near, labels["id"] == near["a"])
+                 .select("id", "label", F.least("label", "near").alias("lower")))
+        targets = labels.select(F.col("id").alias("lower"), F.col("label").alias("jump"))
+        after = (lower.join(targets, "lower", "left")
+                 .select("id", "label", F.least("lower", F.coalesce("jump", "lower")).alias("new"))).checkpoint()
+        labels = after.select("id", F.col("new").alias("label"))
+        if after.where(F.col("new") != F.col("label")).isEmpty():
+            return labels.withColumnRenamed("label", "component")
+
+
 def connected_components(
     records: DataFrame,
     memberships: DataFrame,
     id_col: str = "id",
     key_col: str = "key",
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Label each record with the smallest record id of its component.
 
@@ -31,25 +52,12 @@ def connected_components(
     link, keys being comparable values (NULL keys are ignored). Records that share a key
     are in one component, transitively. Returns ``id, component``.
     """
-    scratch_root(records.sparkSession)
-    links = (memberships.select(F.col(id_col).alias("id"), F.col(key_col).alias("key"))
-             .where(F.col("key").isNotNull()).distinct()).checkpoint()
-    labels = records.select(F.col(id_col).alias("id"), F.col(id_col).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("kmin"))
-        offered = links.join(key_min, "key").groupBy("id").agg(F.min("kmin").alias("offer"))
-        proposed = (labels.join(offered, "id", "left")
-                    .select("id", "label",
-                            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new")))
-        parents = labels.select(F.col("id").alias("new"), F.col("label").alias("jump"))
-        updated = (proposed.join(parents, "new", "left")
-                   .select("id", "label", F.least(F.col("new"), F.coalesce(F.col("jump"), F.col("new"))).alias("new")))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("new") < F.col("label")).limit(1).count()
-        labels = updated.select("id", F.col("new").alias("label"))
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    member = memberships.select(F.col(id_col).alias("id"), F.col(key_col).alias("key")).where(
+        F.col("key").isNotNull())
+    heads = member.groupBy("key").agg(F.min("id").alias("head"))
+    labels = edge_components(member.join(heads, "key"), "id", "head")
+    ids = records.select(F.col(id_col).alias("id")).distinct()
+    return ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

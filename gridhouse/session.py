@@ -1,13 +1,12 @@
 """Session settings shared by the jobs, and the shared scratch folder they write into.
 
 Jobs never pick a machine-local folder on a cluster: intermediate tables, checkpoints and
-default outputs live under the folder the cluster names in ``spark.checkpoint.dir``. Only a
-local master with no such setting (tests, a laptop) gets a fresh temporary folder.
+default outputs live under the folder the session names in ``spark.checkpoint.dir``, or inside its warehouse
+where that is unset.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,27 +50,15 @@ def build_session(
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def scratch_root(spark: SparkSession) -> str:
-    """Return the shared scratch folder: the session's checkpoint directory.
+    """Return the shared scratch folder: the one the session names in ``spark.checkpoint.dir``.
 
-    The folder comes from ``spark.checkpoint.dir``. Where it is unset and the master is
-    local, a new temporary folder is made and installed as the checkpoint directory, so
-    ``DataFrame.checkpoint()`` works too. On a cluster an unset value is an error.
+    A session without that setting gets a folder inside its warehouse, which executors share
+    as well, installed as the checkpoint directory.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints "
-            "and intermediate tables"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridhouse-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch")
     return sc.getCheckpointDir().rstrip("/")
 
 
