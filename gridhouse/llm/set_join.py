@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from gridhouse.llm.collisions import PACKED, cluster, key_ranges, pack_keys, shared_keys
-from gridhouse.llm.text import STEP, WordHashes, mix, pack_ints, shingles, text_bytes, unpack_ints
+from gridhouse.llm.text import STEP, WordHashes, mix, pack_ints, shingles, slices, text_bytes, unpack_ints
 from gridhouse.session import new_scratch_dir
 
 #: Bytes kept of a shingle's hash. Two different shingles of one pair of texts with n and m
 #: shingles are taken for equal with probability n * m / 2**48.
 SHINGLE_BYTES = 6
 #: Shingles handled together in a task.
-SLICE = 2_000_000
+SLICE = 500_000
 #: Candidate rows up to which their ids are sent to every task instead of shuffling all sets.
 BROADCAST_ROWS = 1_000_000
 
@@ -43,7 +43,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches, "text"):
             packed = [pack_ints(np.unique(shingles(hashes.of(text), words) & low), SHINGLE_BYTES) for text in batch["text"].to_pylist()]
             prints = np.array([xxh3_64_intdigest(x) for x in packed], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -97,7 +97,7 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, bands: np.ndarray, tops:
 
 def _file_sets(percent: int, tops: np.ndarray, ranges: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "shingles"):
             prints, first = np.unique(np.asarray(batch["print"]), return_index=True)
             packed = batch["shingles"].take(pa.array(first)).to_pylist()
             sizes = np.array([len(x) // SHINGLE_BYTES for x in packed], np.int64)

@@ -11,13 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 #: Odd multiplier of the rolling word-sequence hash.
 STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Words handled together, which bounds a task's memory whatever the texts' lengths.
+#: Text handled together, which bounds a task's memory whatever the batch holds.
 SLICE_BYTES = 8_000_000
 
 
@@ -84,7 +85,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum([len(x) for x in batch.column(column).to_pylist()])
+        ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             base = ends[start - 1] if start else 0
