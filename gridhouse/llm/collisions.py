@@ -6,11 +6,12 @@ packs its keys into arrays per key range. A key that several of its texts share
 on the spot, and only one of them is sent on to meet the other tasks' keys. A key range
 therefore gets at most one entry per task for a key, however many texts share it.
 
-Clustering never lists all pairs of a key's texts. Texts are first compared with the
-smallest text they meet. Those that stay apart are compared with the smallest text of each
-of their keys, and at last, under the keys whose texts still lie in different clusters, with
-all texts of other clusters. No link between texts that share a key is lost, and texts that
-are already in one cluster are not compared again.
+Clustering never lists all pairs of a key's texts. A text is first compared with the most
+central text it meets, the one whose keys most others share. Those that stay apart are
+compared with the most central text of each of their keys, and at last, under the keys whose
+texts still lie in different clusters, with all texts of other clusters that a small sketch
+does not rule out. No link between texts that share a key is lost, and texts that are
+already in one cluster are not compared again.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.operators.graph import edge_components
@@ -96,11 +97,14 @@ def shared_keys(packed: DataFrame) -> DataFrame:
     return packed.sparkSession.read.parquet(path)
 
 
-def cluster(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def cluster(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], sketches: DataFrame | None = None,
+            may_link: Callable[[str, str], Column] | None = None) -> DataFrame:
     """Components of the texts under shared keys, as ``id, component``.
 
     ``members`` holds ``key, owner``. ``confirm`` takes distinct pairs ``a, b`` and returns
-    those that are truly linked. Texts without a link do not appear.
+    those that are truly linked. Texts without a link do not appear. ``sketches`` holds
+    ``owner, sketch``; ``may_link`` names two sketch columns and is false only for pairs that
+    cannot be linked, which are then never listed.
     """
     spark = members.sparkSession
 
@@ -109,25 +113,39 @@ def cluster(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> Da
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    heads = members.groupBy("key").agg(F.min("owner").alias("head"))
-    met = kept(members.join(heads, "key").select("key", "owner", "head"), "key-heads")
-    tried = kept(met.groupBy("owner").agg(F.min("head").alias("a")).where("a <> owner").select("a", F.col("owner").alias("b")), "pairs")
+    # The text whose keys most others share is the likeliest original of a group of copies.
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    weights = members.join(sizes, "key").groupBy("owner").agg((-F.sum("n")).alias("weight"))
+    weighed = members.join(weights, "owner").select("key", F.struct("weight", "owner").alias("text"))
+    heads = weighed.groupBy("key").agg(F.min("text").alias("head"))
+    met = kept(weighed.join(heads, "key").select("key", F.col("text.owner").alias("owner"), "head"), "key-heads")
+    ordered = lambda df: df.select(F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b")).distinct()
+    first = met.groupBy("owner").agg(F.min("head").alias("head")).select("owner", F.col("head.owner").alias("other"))
+    tried = kept(ordered(first.where("owner <> other")), "pairs")
     links = kept(confirm(tried), "links")
     for last in (False, True):
         clusters = edge_components(links, "a", "b")
         label = met.join(clusters, met["owner"] == clusters["id"], "left").select(
-            "key", "owner", "head", F.coalesce("component", "owner").alias("own"))
+            "key", "owner", F.col("head.owner").alias("head"), F.coalesce("component", "owner").alias("own"))
         split = label.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low <> high")
         label = kept(label.join(split.select("key"), "key"), "open-keys")
         head_labels = label.where("owner = head").select("key", F.col("own").alias("head_own"))
         apart = label.join(head_labels, "key").where("own <> head_own")
         if last:
-            others = label.select("key", F.col("owner").alias("other"), F.col("own").alias("other_own"))
-            pairs = apart.join(others, "key").where("own <> other_own and (owner < other or other_own = head_own)").select("owner", "other")
+            others = label
+            if sketches is not None:
+                apart = apart.join(sketches, "owner")
+                others = others.join(sketches.withColumnRenamed("sketch", "other_sketch"), "owner")
+            others = others.select("key", F.col("owner").alias("other"), F.col("own").alias("other_own"),
+                                   *(["other_sketch"] if sketches is not None else []))
+            open_pair = F.expr("own <> other_own and (owner < other or other_own = head_own)")
+            if may_link is not None:
+                open_pair &= may_link("sketch", "other_sketch")
+            left, right = apart.alias("l"), others.alias("r")
+            pairs = left.join(right, (F.col("l.key") == F.col("r.key")) & open_pair).select("owner", "other")
         else:
             pairs = apart.select("owner", F.col("head").alias("other"))
-        fresh = kept(pairs.select(F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b")).distinct()
-                     .join(tried, ["a", "b"], "left_anti"), "pairs")
+        fresh = kept(ordered(pairs).join(tried, ["a", "b"], "left_anti"), "pairs")
         if fresh.isEmpty():
             break
         tried = tried.unionByName(fresh)
