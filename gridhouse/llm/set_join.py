@@ -127,18 +127,25 @@ def _similar(percent: int):
 SKETCH_WORDS = 8
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "shingles"):
         rows = []
         for packed in batch["shingles"].to_pylist():
-            tokens = unpack_ints(packed, SHINGLE_BYTES)
+            tokens = np.unique(unpack_ints(packed, SHINGLE_BYTES))
             odd = np.bincount((mix(tokens) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
             rows.append([len(tokens), *np.packbits(odd.astype(np.uint8)).view(np.int64)])
         columns = np.array(rows, np.int64).reshape(-1, SKETCH_WORDS + 1).T
         yield pa.RecordBatch.from_arrays([batch["print"], *map(pa.array, columns)], ["owner", "size", *(f"w{i}" for i in range(SKETCH_WORDS))])
 
 
-def _may_link(percent: int):
+def set_sketches(sets: DataFrame) -> DataFrame:
+    """``owner, sketch`` of packed shingle sets ``print, shingles``."""
+    fields = ["size", *(f"w{i}" for i in range(SKETCH_WORDS))]
+    return sets.select("print", "shingles").mapInArrow(_sketch, "owner long, " + ", ".join(f"{x} long" for x in fields)).select(
+        "owner", F.struct(*fields).alias("sketch"))
+
+
+def may_be_similar(percent: int):
     """False where two sketches differ in more bits than linked sets can have different shingles."""
     def check(one: str, other: str) -> Column:
         differ = sum((F.bit_count(F.col(f"{one}.w{i}").bitwiseXOR(F.col(f"{other}.w{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
@@ -177,10 +184,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         other = spark.read.parquet(found).select(F.col("print").alias("b"), F.col("shingles").alias("y"))
         return pairs.join(one, "a").join(other, "b").mapInArrow(_similar(percent), "a long, b long")
 
-    fields = ["size", *(f"w{i}" for i in range(SKETCH_WORDS))]
-    sketches = spark.read.parquet(found).mapInArrow(_sketches, "owner long, " + ", ".join(f"{x} long" for x in fields)).select(
-        "owner", F.struct(*fields).alias("sketch"))
-    clusters = cluster(members, confirm, sketches, _may_link(percent))
+    clusters = cluster(members, confirm, set_sketches(spark.read.parquet(found)), may_be_similar(percent))
     groups = equal.join(clusters, equal["print"] == clusters["id"], "left").select(
         "print", "first_id", "copies", F.coalesce("component", "print").alias("component"))
     lowest = groups.groupBy("component").agg(
