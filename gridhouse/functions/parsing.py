@@ -37,9 +37,9 @@ def parse_decimal(c: Column, unit: str | None = None) -> Column:
 
 
 def parse_int(c: Column) -> Column:
-    """A whole number (optional '-'), else NULL."""
+    """A whole number (optional '-') that fits 64 bits, else NULL."""
     t = strip(c)
-    return F.when(t.rlike(r"^-?[0-9]{1,9}$"), t.cast("int"))
+    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
 
 
 # Accepted date forms: (shape of the text, Spark datetime pattern).

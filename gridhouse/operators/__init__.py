@@ -13,14 +13,12 @@ from gridhouse.operators.columns import (
 )
 from gridhouse.operators.joins import (
     attach_by_key,
-    broadcast_if_small,
     expand_children,
     inner_lookup,
     join_chain,
     left_lookup,
     null_safe_join,
     role_lookup,
-    small_enough,
 )
 from gridhouse.operators.reshape import (
     count_by,
@@ -35,7 +33,6 @@ from gridhouse.operators.reshape import (
 __all__ = [
     "add_constants",
     "attach_by_key",
-    "broadcast_if_small",
     "col",
     "count_by",
     "derive_partition_column",
@@ -56,6 +53,5 @@ __all__ = [
     "rename_columns",
     "role_lookup",
     "select_columns",
-    "small_enough",
     "union_by_name",
 ]

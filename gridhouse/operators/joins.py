@@ -15,46 +15,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from gridhouse.operators.columns import col, rename_columns
 
-# Largest lookup, in rows, that is broadcast on a measured count.
-BROADCAST_MAX_ROWS = 100_000
-
-
 def _key_condition(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
                    null_safe: bool) -> Column:
     lhs, rhs = left[left_on], right[right_on]
     return lhs.eqNullSafe(rhs) if null_safe else lhs == rhs
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast when it holds at most ``max_rows`` rows.
-
-    The size is measured (one job that stops after ``max_rows + 1`` rows), not estimated, so
-    the broadcast is planned up front and the large side of the join keeps its existing
-    partitioning. A larger lookup is left to the planner, which shuffles both sides.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def small_enough(frames: Sequence[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:
-    """For each frame, whether it holds at most ``max_rows`` rows, measured in one job.
-
-    Each frame contributes a count that stops after ``max_rows + 1`` rows.
-    """
-    probes = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-              for i, df in enumerate(frames)]
-    union = probes[0]
-    for p in probes[1:]:
-        union = union.unionByName(p)
-    counts = {r["i"]: r["n"] for r in union.collect()}
-    return [counts[i] <= max_rows for i in range(len(frames))]
-
-
 def null_safe_join(
     left: DataFrame,
     right: DataFrame,

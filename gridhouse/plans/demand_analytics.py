@@ -283,15 +283,15 @@ def demand_outlier_flags(rows: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Rows far from their point's median demand: |x - median| > threshold * MAD.
 
     Median and MAD are exact per (scenario, vintage, point) over non-NULL values, repeats
-    included; both are grouped aggregations joined back on the group key.
+    included. Both come from one window, hence one scan and one shuffle; a group is a single
+    point's months in one vintage, so it stays small.
     """
     keys = ["escenario", "year", "barra_proyeccion"]
     vals = rows.where(F.col("MedidaHoraria2").isNotNull()).select(
         *keys, "ano", "tag_mes", "MedidaHoraria2")
-    med = vals.groupBy(*keys).agg(F.median("MedidaHoraria2").alias("__med"))
-    dev = vals.join(med, keys).withColumn("__dev", F.abs(F.col("MedidaHoraria2") - F.col("__med")))
-    mad = dev.groupBy(*keys).agg(F.median("__dev").alias("__mad"))
-    flagged = dev.join(mad, keys).where(
+    point = Window.partitionBy(*keys)
+    dev = vals.withColumn("__dev", F.abs(F.col("MedidaHoraria2") - F.median("MedidaHoraria2").over(point)))
+    flagged = dev.withColumn("__mad", F.median("__dev").over(point)).where(
         (F.col("__mad") > 0) & (F.col("__dev") > F.lit(threshold) * F.col("__mad")))
     return flagged.select(*keys, "ano", "tag_mes", "MedidaHoraria2",
                           (F.col("__dev") / F.col("__mad")).alias("score"))
@@ -402,8 +402,11 @@ def run_demand_region_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_demand_row_validation(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Split the stored rows: broken ones into the quarantine, the rest into ``<path>-valid``."""
     path = quarantine_path or new_scratch_dir(spark, "demand-quarantine")
-    return quarantine_demand_rows(_rows(spark, root), path)[0]
+    quarantined, valid = quarantine_demand_rows(_rows(spark, root), path)
+    write_parquet(valid, f"{path}-valid", "overwrite")
+    return quarantined
 
 
 def run_demand_outlier_flags(spark: SparkSession, root: str) -> DataFrame:

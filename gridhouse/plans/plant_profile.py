@@ -30,7 +30,6 @@ from gridhouse.operators.joins import (
     join_chain,
     left_lookup,
     role_lookup,
-    small_enough,
 )
 from gridhouse.operators.quality import missing_attributes
 from gridhouse.operators.reshape import count_by, keep_first, ordering, pivot_attributes
@@ -129,10 +128,7 @@ def field_concepts(
 ) -> DataFrame:
     """Standard sheet field -> technical item -> concept, optionally limited to some concepts.
 
-    These three tables are small and fixed, so this lookup is resolved first and the large
-    sheet-value table meets it once. Their sizes are measured together in one job: items
-    and concepts are broadcast when small, and the lookup too, since items and concepts are
-    keyed by id, it has at most one row per standard field.
+    The planner broadcasts what is under its size threshold.
     """
     items = datos_tecnicos.select("id_datotecnico", "id_concepto")
     concepts = conceptos.select("id_concepto", "conceptonombre")
@@ -140,11 +136,8 @@ def field_concepts(
         items = filter_in(items, "id_concepto", concept_ids)
         concepts = filter_in(concepts, "id_concepto", concept_ids)
     fields = ft_estandar_datos.select("id_fte_dato", "id_datotecnico")
-    fields_small, items_small, concepts_small = small_enough([fields, items, concepts])
-    lookup = join_chain(fields, [(F.broadcast(items) if items_small else items, "id_datotecnico", "id_datotecnico"),
-                                 (F.broadcast(concepts) if concepts_small else concepts, "id_concepto", "id_concepto")],
-                        how="inner", null_safe=False)
-    return F.broadcast(lookup) if fields_small else lookup
+    return join_chain(fields, [(items, "id_datotecnico", "id_datotecnico"), (concepts, "id_concepto", "id_concepto")],
+                      how="inner", null_safe=False)
 
 
 def plant_sheets(
@@ -175,16 +168,16 @@ def plant_attributes(
 ) -> DataFrame:
     """Long attribute rows: one per match of the six-hop chain, allow-listed concepts only.
 
-    The inner joins are reordered for size: the field->concept lookup (one row per standard
-    field at most) filters the sheet values first, broadcast after a measured size check
-    (see :func:`field_concepts`),
-    then the values meet the plants' sheets on the sheet id, so the largest table is
+    The sheet values meet the fields, items and concepts in turn, each small enough for the
+    planner to broadcast, then the values meet the plants' sheets on the sheet id, so the largest table is
     shuffled at most once, and not at all when it is bucketed on the sheet id. Repeated value rows stay
     repeated; NULL keys match nothing; values are copied as stored.
     """
-    lookup = field_concepts(ft_estandar_datos, datos_tecnicos, conceptos, concept_ids)
-    values = ft_aplicada_datos.select("id_ftaplicada", "id_fte_dato", "fta_datovalortexto")
-    values = inner_lookup(values, lookup, "id_fte_dato", "id_fte_dato")
+    wanted = F.col("id_concepto").isin(list(concept_ids))
+    values = (ft_aplicada_datos.select("id_ftaplicada", "id_fte_dato", "fta_datovalortexto")
+              .join(ft_estandar_datos.select("id_fte_dato", "id_datotecnico"), "id_fte_dato")
+              .join(datos_tecnicos.where(wanted).select("id_datotecnico", "id_concepto"), "id_datotecnico")
+              .join(conceptos.where(wanted).select("id_concepto", "conceptonombre"), "id_concepto"))
     sheets = plant_sheets(centrales, instalaciones, ft_aplicadas)
     out = inner_lookup(values, sheets, "id_ftaplicada", "id_ftaplicada")
     return select_columns(out, ATTRIBUTE_COLUMNS)

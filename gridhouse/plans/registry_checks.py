@@ -8,6 +8,7 @@ municipality and plant type.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,22 +27,37 @@ from gridhouse.sources.schemas import DECLARED_COLUMNS, RAW_TABLES, SQL_TYPES
 # Schemas, duplicates, references
 # ---------------------------------------------------------------------------------------
 
+def stored_types(spark: SparkSession, path: str) -> tuple[int, dict[str, list]]:
+    """The number of a table's files, and each column's types, one for every file that has it.
+
+    Spark reads each file's footer in a task; the driver only keeps names and types.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files)) or [spark.read.parquet(path).schema]
+    found: dict[str, list] = {}
+    for schema in schemas:
+        for field in schema.fields:
+            found.setdefault(field.name, []).append(field.dataType)
+    return len(schemas), found
+
+
 def schema_findings(spark: SparkSession, sources: SourceRoot,
                     tables: Sequence[str] = RAW_TABLES) -> list[tuple]:
     """(table, column, declared, present, type_ok) per declared or stored column.
 
-    Only file metadata is read: the stored schema as Spark infers it from the files.
+    Every file counts: a column is present when all files have it, and its type is right
+    when it is in all of them. Only file metadata is read.
     """
     findings = []
     for table in tables:
-        stored = {f.name: f.dataType for f in spark.read.parquet(sources.path(table)).schema.fields}
+        files, stored = stored_types(spark, sources.path(table))
         declared = {name: SQL_TYPES[t] for name, t in DECLARED_COLUMNS[table]}
         for name, dtype in declared.items():
-            present = name in stored
-            findings.append((table, name, True, present, present and stored[name] == dtype))
-        for name in stored:
-            if name not in declared:
-                findings.append((table, name, False, True, False))
+            types = stored.get(name, [])
+            present = len(types) == files
+            findings.append((table, name, True, present, present and all(t == dtype for t in types)))
+        findings += [(table, name, False, True, False) for name in stored if name not in declared]
     return findings
 
 

@@ -183,6 +183,35 @@ def publish_table(
     return spark.table(name)
 
 
+def replace_partition(
+    df: DataFrame,
+    value: str | int,
+    path: str,
+    database: str,
+    table: str,
+    partition_by: Sequence[str],
+) -> DataFrame:
+    """Make ``df`` all that the table holds under one value of its first partition column.
+
+    Spark overwrites that value's folder whole, so deeper partitions that the rows no longer
+    have disappear as well, also from the catalog. Other values stay untouched.
+    """
+    spark = df.sparkSession
+    first, *rest = partition_by
+    name = table_name(database, table)
+    ensure_database(spark, database)
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        evolve_schema(spark, df, database, table)
+    writer = df.drop(first).hint("rebalance", *rest).write.mode("overwrite").option("compression", "gzip")
+    writer = writer.option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*rest) if rest else writer).parquet(f"{path}/{first}={value}")
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        _create_table(spark, name, df.schema, path, partition_by)
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def register_table(
     spark: SparkSession,
     schema: T.StructType,

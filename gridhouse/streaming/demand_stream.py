@@ -53,14 +53,15 @@ def start_forecast_stream(
     load_year: int,
     available_now: bool = True,
     processing_time: str | None = None,
-    files_per_partition: int = 4,
+    files_per_partition: int | None = None,
 ) -> StreamingQuery:
     """Start appending both scenario streams to the partitioned fact folder.
 
     Each micro-batch is hash-partitioned on the partition columns plus a salt of
-    ``files_per_partition`` values, so a (vintage, year) folder receives at most that many
-    files per batch, and a hot folder is still written by several tasks.
+    ``files_per_partition`` values (as many as the session's shuffle partitions, unless
+    given), so a folder that gets most of a backlog is written by all tasks.
     """
+    files_per_partition = files_per_partition or int(medium.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = union_by_name([conform_stream(medium, SCENARIO_MEDIUM, load_year),
                           conform_stream(high, SCENARIO_HIGH, load_year)])
     salt = F.pmod(F.xxhash64(*[col(c) for c in FACT_COLUMNS]), F.lit(files_per_partition))
@@ -86,7 +87,7 @@ def stream_forecast_into(
     load_year: int,
     medium_glob: str | None = None,
     high_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1_000,
 ) -> DataFrame:
     """Run the stream until every file now in ``folder`` is loaded, then return the table."""
     medium = stream_table(spark, folder, "demanda_medio", medium_glob, max_files_per_trigger)

@@ -200,13 +200,3 @@ def test_refresh_rerun_replaces_rather_than_appends(spark, tmp_dir):
     assert [tuple(r) for r in audit.select("row_count", "stage").collect()] == [(2, "rr")]
     consistency = rows(fd.zone_consistency(spark, targets))
     assert consistency == [(fd.DIM_COMPANIES, 2, 2, True)]
-
-
-def test_measured_broadcast_only_below_the_bound(spark):
-    from gridhouse.operators.joins import broadcast_if_small, small_enough
-
-    small = spark.createDataFrame([(i,) for i in range(3)], "k int")
-    large = spark.createDataFrame([(i,) for i in range(12)], "k int")
-    assert small_enough([small, large], max_rows=5) == [True, False]
-    assert "broadcast" in broadcast_if_small(small, max_rows=5)._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in broadcast_if_small(large, max_rows=5)._jdf.queryExecution().analyzed().toString().lower()

@@ -112,7 +112,7 @@ def test_bucketed_staging_keeps_the_sheet_values_unshuffled(spark, tmp_dir):
     staged = stage_registry(raw, "registry_stage_test", tmp_dir, 4)
     got = plant_profile.attributes_from(staged)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, plant_profile.attributes_from(raw).collect()))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = formatted_plan(plant_profile.attributes_from(staged))
