@@ -2,9 +2,7 @@
 
 The join algorithm is left to the planner: a side whose estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and adaptive execution re-plans with
-measured sizes (broadcast conversion, skew-join splitting). A broadcast is only requested
-explicitly through :func:`broadcast_if_small`, after counting the lookup, because a
-caller's lookup table may be large.
+measured sizes (broadcast conversion, skew-join splitting).
 
 Keys match with ``=`` by default (NULL matches nothing). ``null_safe=True`` makes NULL
 match NULL; many NULL keys on both sides then multiply rows, so it is opt-in.
