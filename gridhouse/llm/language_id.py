@@ -47,10 +47,13 @@ def _trigrams(text: bytes) -> np.ndarray:
 def fit_trigrams(labelled: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarray:
     """Log probability of each bucket by language, from ``text, lang`` rows.
 
-    The fit uses the ``SAMPLE_TEXTS`` rows with the smallest text hash.
+    The fit uses the ``SAMPLE_TEXTS`` different texts with the smallest hashes.
     """
     usable = labelled.where(F.col("lang").isin(list(languages)) & F.length("text").between(1, SAMPLE_CHARS))
-    sample = usable.select("text", "lang", F.xxhash64("text").alias("h")).orderBy("h", "lang").limit(SAMPLE_TEXTS).collect()
+    hashed = usable.select("text", "lang", F.xxhash64("text").alias("h"))
+    # The hashes alone find the limit, so tasks send the driver no texts that it then drops.
+    last = hashed.select("h").distinct().orderBy("h").limit(SAMPLE_TEXTS).agg(F.max("h")).first()[0]
+    sample = hashed.where(F.col("h") <= F.lit(last)).dropDuplicates(["h", "lang"]).collect() if last is not None else []
     counts = np.full((len(languages), BUCKETS), 0.05)
     for row in sample:
         counts[languages.index(row["lang"])] += np.bincount(_trigrams(row["text"].encode()), minlength=BUCKETS)

@@ -196,7 +196,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = width["width"]
     good = good.where(F.size("vector") == width)
-    sample = good.select("vector", F.xxhash64("vec_id").alias("h")).orderBy("h").limit(SAMPLE).select("vector").toArrow()
+    hashed = good.select("vector", F.xxhash64("vec_id").alias("h"))
+    last = hashed.select("h").orderBy("h").limit(SAMPLE).agg(F.max("h")).first()[0]
+    sample = hashed.where(F.col("h") <= F.lit(last)).limit(SAMPLE).select("vector").toArrow()
     router = fit_router(_matrix(sample["vector"], width))
     path = new_scratch_dir(spark, "filed-vectors")
     good.mapInArrow(_file(router, width), "vec_id long, vector array<double>, part int, routes array<int>").write.parquet(path)

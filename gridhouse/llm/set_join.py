@@ -177,7 +177,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     wanted = wanted.checkpoint()
     near = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     found = new_scratch_dir(spark, "candidate-sets")
-    usable.join(near, ["print", "doc_id"]).select("print", "shingles").dropDuplicates(["print"]).write.option("compression", "none").parquet(found)
+    usable.join(near, ["print", "doc_id"]).select("print", "shingles").write.option("compression", "none").parquet(found)
 
     def confirm(pairs: DataFrame) -> DataFrame:
         one = spark.read.parquet(found).select(F.col("print").alias("a"), F.col("shingles").alias("x"))
