@@ -40,7 +40,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class PieceEncoder(dict):
     """Token ids of pieces, as packed 32-bit integers, remembered up to a bound."""
 
-    LIMIT = 300_000
+    LIMIT = 200_000
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -53,8 +53,9 @@ class PieceEncoder(dict):
         fresh = [p for p in pieces if p not in self]
         if len(self) + len(fresh) > self.LIMIT:
             self.clear()
-            self.merges.clear()
             fresh = list(pieces)
+        if len(self.merges) > self.LIMIT:
+            self.merges.clear()
         split = []
         for piece in fresh:
             whole = self.ranks.get(piece.encode())
@@ -139,7 +140,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> Da
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, known = regex.compile(pattern).findall, PieceEncoder(ranks.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 3_000_000):
             cut = [split(x.decode("utf-8", "replace")) for x in batch["text"].to_pylist()]
             known.learn(set().union(*cut))
             packed = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
