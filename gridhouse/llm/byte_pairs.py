@@ -2,9 +2,9 @@
 
 A text is split by the vocabulary's pattern, and every distinct piece is encoded once.
 Pieces are encoded together by replaying merges over all of them: an inverted index maps a
-merge to the places where its two tokens meet, merges are applied in rank order, and a merge
-changes only the neighbours it touches. A lower rank that a merge brings up goes first, so
-the tokens equal those of encoding each piece by itself.
+pair of tokens to the places where they meet, every piece takes its merges in rank order, and
+a merge changes only the neighbours it touches. A lower rank that a merge brings up goes
+first, so the tokens equal those of encoding each piece by itself.
 
 Each task replays the pieces that its texts bring up and remembers them, so no text is
 shuffled and memory does not grow with the table.
@@ -37,14 +37,33 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def merge_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of tokens that merges, as sorted 64-bit keys, and the rank of its merge."""
+    pairs = {}
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                pairs[left << 32 | right] = rank
+    keys = np.fromiter(pairs, np.int64, len(pairs))
+    order = np.argsort(keys)
+    return keys[order], np.fromiter(pairs.values(), np.int64, len(pairs))[order]
+
+
 class PieceEncoder(dict):
     """Token ids of pieces, as packed 32-bit integers, remembered up to a bound."""
 
     LIMIT = 200_000
+    #: Bytes up to which pieces are replayed side by side, one merge of each at a time. A longer
+    #: one would take as many turns as it has merges, so it gets a queue of its merges instead.
+    SHORT = 64
+    NO_MERGE = np.int64(2**62)
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], merging: tuple[np.ndarray, np.ndarray]):
         super().__init__()
         self.ranks = ranks
+        self.pairs, self.pair_ranks = merging
+        self.bytes = np.array([ranks[bytes([x])] for x in range(256)], np.int64)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.merges: dict[tuple[int, int], int | None] = {}
 
@@ -56,16 +75,60 @@ class PieceEncoder(dict):
             fresh = list(pieces)
         if len(self.merges) > self.LIMIT:
             self.merges.clear()
-        split = []
+        short, long = [], []
         for piece in fresh:
-            whole = self.ranks.get(piece.encode())
+            data = piece.encode()
+            whole = self.ranks.get(data)
             if whole is None:
-                split.append(piece)
+                (short if len(data) <= self.SHORT else long).append((piece, data))
             else:
                 self[piece] = np.int32(whole).tobytes()
-        for piece, ids in zip(split, self.replay([p.encode() for p in split])):
+        for (piece, _), ids in zip(short, self.replay_short([data for _, data in short])):
+            self[piece] = ids
+        for (piece, _), ids in zip(long, self.replay([data for _, data in long])):
             self[piece] = np.array(ids, np.int32).tobytes()
 
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of merges, each distinct pair looked up once for all its places."""
+        pairs, places = np.unique(left << 32 | right, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], self.NO_MERGE)[places]
+
+    def replay_short(self, pieces: list[bytes]) -> list[bytes]:
+        """Apply the lowest merge of every piece, leftmost first, until no piece has one."""
+        if not pieces:
+            return []
+        token = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        home = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+        rank = np.full(len(token), self.NO_MERGE)
+        touched = np.flatnonzero(home[1:] == home[:-1])
+        done_tokens, done_homes = [], []
+        while len(token):
+            if len(touched):
+                rank[touched] = self._ranks_of(token[touched], token[touched + 1])
+            starts = np.flatnonzero(np.concatenate([[True], home[1:] != home[:-1]]))
+            lowest = np.minimum.reduceat(rank, starts)
+            lowest = np.repeat(lowest, np.diff(starts, append=len(token)))
+            open_ = lowest < self.NO_MERGE
+            done_tokens.append(token[~open_])
+            done_homes.append(home[~open_])
+            token, home, rank, lowest = token[open_], home[open_], rank[open_], lowest[open_]
+            at = np.flatnonzero(rank == lowest)
+            at = at[np.concatenate([[True], home[at[1:]] != home[at[:-1]]])] if len(at) else at
+            token[at] = lowest[at]
+            rank[at] = self.NO_MERGE
+            stay = np.ones(len(token), bool)
+            stay[at + 1] = False
+            token, home, rank = token[stay], home[stay], rank[stay]
+            at -= np.arange(len(at))  # each merge before it took one place away
+            right = at[at + 1 < len(home)]
+            left = at[at > 0] - 1
+            touched = np.concatenate([left[home[left] == home[left + 1]], right[home[right] == home[right + 1]]])
+        tokens, homes = np.concatenate(done_tokens), np.concatenate(done_homes)
+        packed = tokens[np.argsort(homes, kind="stable")].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(homes, minlength=len(pieces)))).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+
     def _merge(self, left: int, right: int) -> int | None:
         pair = (left, right)
         if pair not in self.merges:
@@ -136,10 +199,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> Da
     A NULL or empty text has no ids. Bytes that are no UTF-8 become U+FFFD first. Special
     tokens' strings are ordinary text. Repeated rows are encoded each.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))  # one vocabulary file
+    vocabulary = read_ranks(ranks_path)
+    ranks = docs.sparkSession.sparkContext.broadcast((vocabulary, merge_table(vocabulary)))  # one vocabulary file
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, known = regex.compile(pattern).findall, PieceEncoder(ranks.value)
+        split, known = regex.compile(pattern).findall, PieceEncoder(*ranks.value)
         for batch in slices(batches, "text", 3_000_000):
             cut = [split(x.decode("utf-8", "replace")) for x in batch["text"].to_pylist()]
             known.learn(set().union(*cut))
