@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridhouse.llm.tables import stored
 from gridhouse.operators.graph import edge_components
-from gridhouse.session import new_scratch_dir
 
 #: Keys that one task sorts together.
 RANGE_KEYS = 2_000_000
@@ -91,10 +91,7 @@ def _meet(rows: pa.Table) -> pa.Table:
 
 def shared_keys(packed: DataFrame) -> DataFrame:
     """``key, owner`` for every key that at least two different texts have, each once."""
-    members = packed.groupBy("range").applyInArrow(_meet, "key long, owner long").distinct()
-    path = new_scratch_dir(packed.sparkSession, "shared-keys")
-    members.write.parquet(path)
-    return packed.sparkSession.read.parquet(path)
+    return stored(packed.groupBy("range").applyInArrow(_meet, "key long, owner long").distinct(), "shared-keys")
 
 
 def cluster(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], sketches: DataFrame | None = None,
@@ -106,29 +103,22 @@ def cluster(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], sketc
     ``owner, sketch``; ``may_link`` names two sketch columns and is false only for pairs that
     cannot be linked, which are then never listed.
     """
-    spark = members.sparkSession
-
-    def kept(df: DataFrame, label: str) -> DataFrame:
-        path = new_scratch_dir(spark, label)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     # The text whose keys most others share is the likeliest original of a group of copies.
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     weights = members.join(sizes, "key").groupBy("owner").agg((-F.sum("n")).alias("weight"))
     weighed = members.join(weights, "owner").select("key", F.struct("weight", "owner").alias("text"))
     heads = weighed.groupBy("key").agg(F.min("text").alias("head"))
-    met = kept(weighed.join(heads, "key").select("key", F.col("text.owner").alias("owner"), "head"), "key-heads")
+    met = stored(weighed.join(heads, "key").select("key", F.col("text.owner").alias("owner"), "head"), "key-heads")
     ordered = lambda df: df.select(F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b")).distinct()
     first = met.groupBy("owner").agg(F.min("head").alias("head")).select("owner", F.col("head.owner").alias("other"))
-    tried = kept(ordered(first.where("owner <> other")), "pairs")
-    links = kept(confirm(tried), "links")
+    tried = stored(ordered(first.where("owner <> other")), "pairs")
+    links = stored(confirm(tried), "links")
     for last in (False, True):
         clusters = edge_components(links, "a", "b")
         label = met.join(clusters, met["owner"] == clusters["id"], "left").select(
             "key", "owner", F.col("head.owner").alias("head"), F.coalesce("component", "owner").alias("own"))
         split = label.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low <> high")
-        label = kept(label.join(split.select("key"), "key"), "open-keys")
+        label = stored(label.join(split.select("key"), "key"), "open-keys")
         head_labels = label.where("owner = head").select("key", F.col("own").alias("head_own"))
         apart = label.join(head_labels, "key").where("own <> head_own")
         if last:
@@ -145,9 +135,9 @@ def cluster(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], sketc
             pairs = left.join(right, (F.col("l.key") == F.col("r.key")) & open_pair).select("owner", "other")
         else:
             pairs = apart.select("owner", F.col("head").alias("other"))
-        fresh = kept(ordered(pairs).join(tried, ["a", "b"], "left_anti"), "pairs")
+        fresh = stored(ordered(pairs).join(tried, ["a", "b"], "left_anti"), "pairs")
         if fresh.isEmpty():
             break
         tried = tried.unionByName(fresh)
-        links = links.unionByName(kept(confirm(fresh), "links"))
+        links = links.unionByName(stored(confirm(fresh), "links"))
     return edge_components(links, "a", "b")

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from gridhouse.llm.collisions import PACKED, cluster, key_ranges, pack_keys, shared_keys
+from gridhouse.llm.tables import stored
 from gridhouse.llm.text import STEP, WordHashes, mix, pack_ints, shingles, slices, text_bytes, unpack_ints
-from gridhouse.session import new_scratch_dir
 
 #: Bytes kept of a shingle's hash. Two different shingles of one pair of texts with n and m
 #: shingles are taken for equal with probability n * m / 2**48.
@@ -127,21 +127,23 @@ def _similar(percent: int):
 SKETCH_WORDS = 8
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "shingles"):
-        rows = []
-        for packed in batch["shingles"].to_pylist():
-            tokens = np.unique(unpack_ints(packed, SHINGLE_BYTES))
-            odd = np.bincount((mix(tokens) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-            rows.append([len(tokens), *np.packbits(odd.astype(np.uint8)).view(np.int64)])
-        columns = np.array(rows, np.int64).reshape(-1, SKETCH_WORDS + 1).T
-        yield pa.RecordBatch.from_arrays([batch["print"], *map(pa.array, columns)], ["owner", "size", *(f"w{i}" for i in range(SKETCH_WORDS))])
+def _sketch(width: int):
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles"):
+            rows = []
+            for packed in batch["shingles"].to_pylist():
+                tokens = np.unique(unpack_ints(packed, width))
+                odd = np.bincount((mix(tokens) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+                rows.append([len(tokens), *np.packbits(odd.astype(np.uint8)).view(np.int64)])
+            columns = np.array(rows, np.int64).reshape(-1, SKETCH_WORDS + 1).T
+            yield pa.RecordBatch.from_arrays([batch["print"], *map(pa.array, columns)], ["owner", "size", *(f"w{i}" for i in range(SKETCH_WORDS))])
+    return emit
 
 
-def set_sketches(sets: DataFrame) -> DataFrame:
-    """``owner, sketch`` of packed shingle sets ``print, shingles``."""
+def set_sketches(sets: DataFrame, width: int = SHINGLE_BYTES) -> DataFrame:
+    """``owner, sketch`` of shingle sets ``print, shingles``, packed with ``width`` bytes each."""
     fields = ["size", *(f"w{i}" for i in range(SKETCH_WORDS))]
-    return sets.select("print", "shingles").mapInArrow(_sketch, "owner long, " + ", ".join(f"{x} long" for x in fields)).select(
+    return sets.select("print", "shingles").mapInArrow(_sketch(width), "owner long, " + ", ".join(f"{x} long" for x in fields)).select(
         "owner", F.struct(*fields).alias("sketch"))
 
 
@@ -162,10 +164,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     included) for every row. Rows that repeat an id are linked by their texts. A row
     without an id has no component. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    path = new_scratch_dir(spark, "shingle-sets")
-    shingle_sets(docs, words).write.option("compression", "none").parquet(path)
-    sets = spark.read.parquet(path)
+    sets = stored(shingle_sets(docs, words), "shingle-sets", "none")
     usable = sets.where("size > 0 and doc_id is not null")
     total, largest = usable.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(1))).first()
     ranges = key_ranges(total * 4 * (100 - percent) // (100 + percent) + 1)
@@ -176,15 +175,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     wanted = members.select(F.col("owner").alias("print")).distinct().join(equal, "print").select("print", F.col("first_id").alias("doc_id"))
     wanted = wanted.checkpoint()
     near = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    found = new_scratch_dir(spark, "candidate-sets")
-    usable.join(near, ["print", "doc_id"]).select("print", "shingles").write.option("compression", "none").parquet(found)
+    found = stored(usable.join(near, ["print", "doc_id"]).select("print", "shingles"), "candidate-sets", "none")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        one = spark.read.parquet(found).select(F.col("print").alias("a"), F.col("shingles").alias("x"))
-        other = spark.read.parquet(found).select(F.col("print").alias("b"), F.col("shingles").alias("y"))
+        one = found.select(F.col("print").alias("a"), F.col("shingles").alias("x"))
+        other = found.select(F.col("print").alias("b"), F.col("shingles").alias("y"))
         return pairs.join(one, "a").join(other, "b").mapInArrow(_similar(percent), "a long, b long")
 
-    clusters = cluster(members, confirm, set_sketches(spark.read.parquet(found)), may_be_similar(percent))
+    clusters = cluster(members, confirm, set_sketches(found), may_be_similar(percent))
     groups = equal.join(clusters, equal["print"] == clusters["id"], "left").select(
         "print", "first_id", "copies", F.coalesce("component", "print").alias("component"))
     lowest = groups.groupBy("component").agg(
