@@ -16,17 +16,21 @@ import sys
 from gridhouse.plans import (
     attribute_history,
     attribute_typing,
+    capacity,
     demand_analytics,
     demand_forecast,
     entity_resolution,
+    forecast_accuracy,
     fuel_dimensions,
+    fuel_stocks,
     plant_profile,
     registry_checks,
 )
 from gridhouse.streaming import attribute_stream, demand_stream
 
 MODULES = [plant_profile, fuel_dimensions, demand_forecast, demand_analytics, registry_checks,
-           attribute_typing, attribute_history, entity_resolution, demand_stream, attribute_stream]
+           attribute_typing, attribute_history, entity_resolution, capacity, forecast_accuracy, fuel_stocks,
+           demand_stream, attribute_stream]
 
 
 def jobs() -> dict:

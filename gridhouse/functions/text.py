@@ -34,23 +34,18 @@ MONTHS = ["ENE", "FEB", "MAR", "ABR", "MAY", "JUN", "JUL", "AGO", "SEP", "OCT",
 MONTH_ALIASES = {"SET": "SEP"}
 
 
-def month_code(c: Column) -> Column:
-    """The month of a raw ``tag_mes``: trimmed, upper-cased, SET read as SEP.
-
-    Anything that is then not one of the twelve codes gives NULL.
-    """
+def month_key(c: Column) -> Column:
+    """A raw ``tag_mes`` as months are compared: trimmed, upper-cased, SET read as SEP."""
     m = F.upper(F.trim(c))
     for alias, code in MONTH_ALIASES.items():
         m = F.when(m == alias, F.lit(code)).otherwise(m)
-    return F.when(m.isin(MONTHS), m)
+    return m
 
 
-def month_number(code: Column) -> Column:
-    """1..12 for a normalised month code."""
-    out = F.lit(None).cast("int")
-    for i, m in enumerate(MONTHS, start=1):
-        out = F.when(code == m, F.lit(i)).otherwise(out)
-    return out
+def month_code(c: Column) -> Column:
+    """The month of a raw ``tag_mes``; NULL when it is not one of the twelve codes."""
+    m = month_key(c)
+    return F.when(m.isin(MONTHS), m)
 
 
 # Roman numerals of the sixteen region numbers, 1 to 16.

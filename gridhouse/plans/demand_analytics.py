@@ -429,25 +429,25 @@ def run_approx_demand_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB); approximate reports are stated by their exact values
 # ---------------------------------------------------------------------------------------
 
-_ROWS_SQL = """(SELECT 'medio' AS escenario, * FROM demanda_medio
+ROWS_SQL = """(SELECT 'medio' AS escenario, * FROM demanda_medio
   UNION ALL SELECT 'alto' AS escenario, * FROM demanda_alto)"""
 
-_MONTH_SQL = """CASE WHEN upper(trim(tag_mes)) = 'SET' THEN 'SEP' ELSE upper(trim(tag_mes)) END"""
+MONTH_SQL = """CASE WHEN upper(trim(tag_mes)) = 'SET' THEN 'SEP' ELSE upper(trim(tag_mes)) END"""
 _MONTH_LIST_SQL = ", ".join(f"'{m}'" for m in MONTHS)
 
 DEMAND_ANNUAL_BY_BUS_SQL = f"""
 SELECT escenario, year, nombre_barra, ano, sum(MedidaHoraria2) AS total, count(*) AS rows
-FROM {_ROWS_SQL} GROUP BY escenario, year, nombre_barra, ano
+FROM {ROWS_SQL} GROUP BY escenario, year, nombre_barra, ano
 """
 
 DEMAND_BY_REGION_SQL = f"""
 SELECT escenario, year, ano, reg_num, sum(MedidaHoraria2) AS total, count(*) AS rows
-FROM {_ROWS_SQL} GROUP BY escenario, year, ano, reg_num
+FROM {ROWS_SQL} GROUP BY escenario, year, ano, reg_num
 """
 
 DEMAND_TOP_BUSES_SQL = f"""
 WITH t AS (SELECT escenario, year, nombre_barra, sum(MedidaHoraria2) AS total
-           FROM {_ROWS_SQL} WHERE nombre_barra IS NOT NULL GROUP BY ALL),
+           FROM {ROWS_SQL} WHERE nombre_barra IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY escenario, year
                                    ORDER BY total DESC, nombre_barra ASC) AS rank
       FROM t WHERE total IS NOT NULL)
@@ -455,10 +455,10 @@ SELECT escenario, year, CAST(rank AS INTEGER) AS rank, nombre_barra, total FROM
 """
 
 _MONTHLY_SQL = f"""
-(SELECT escenario, year, nombre_barra, ano, {_MONTH_SQL} AS mes,
+(SELECT escenario, year, nombre_barra, ano, {MONTH_SQL} AS mes,
         sum(MedidaHoraria2) AS demanda
- FROM {_ROWS_SQL}
- WHERE ano IS NOT NULL AND nombre_barra IS NOT NULL AND {_MONTH_SQL} IN ({_MONTH_LIST_SQL})
+ FROM {ROWS_SQL}
+ WHERE ano IS NOT NULL AND nombre_barra IS NOT NULL AND {MONTH_SQL} IN ({_MONTH_LIST_SQL})
  GROUP BY ALL)"""
 
 DEMAND_MONTH_SHARE_SQL = f"""
@@ -482,7 +482,7 @@ SELECT escenario, year, nombre_barra, ano, mes, demanda FROM r WHERE rn = 1
 
 DEMAND_GROWTH_RATE_SQL = f"""
 WITH t AS (SELECT escenario, year, nombre_barra, ano, sum(MedidaHoraria2) AS total
-           FROM {_ROWS_SQL} WHERE ano IS NOT NULL AND nombre_barra IS NOT NULL GROUP BY ALL)
+           FROM {ROWS_SQL} WHERE ano IS NOT NULL AND nombre_barra IS NOT NULL GROUP BY ALL)
 SELECT c.escenario, c.year, c.nombre_barra, c.ano, c.total,
        CASE WHEN p.total IS NULL OR p.total = 0 OR c.total IS NULL THEN NULL
             ELSE c.total / p.total - 1 END AS growth
@@ -505,7 +505,7 @@ SELECT year, barra_proyeccion, ano, tag_mes,
        avg(CASE WHEN escenario = 'alto' THEN MedidaHoraria2 END) AS alto,
        avg(CASE WHEN escenario = 'alto' THEN MedidaHoraria2 END)
          - avg(CASE WHEN escenario = 'medio' THEN MedidaHoraria2 END) AS gap
-FROM {_ROWS_SQL} GROUP BY year, barra_proyeccion, ano, tag_mes
+FROM {ROWS_SQL} GROUP BY year, barra_proyeccion, ano, tag_mes
 """
 
 DEMAND_SCENARIO_COVERAGE_SQL = """
@@ -518,7 +518,7 @@ SELECT year, barra_proyeccion, 'alto' FROM (SELECT * FROM a EXCEPT SELECT * FROM
 
 DEMAND_LATEST_VINTAGE_SQL = f"""
 WITH v AS (SELECT escenario, barra_proyeccion, ano, tag_mes, year, avg(MedidaHoraria2) AS medida
-           FROM {_ROWS_SQL} WHERE ano IS NOT NULL AND tag_mes IS NOT NULL GROUP BY ALL),
+           FROM {ROWS_SQL} WHERE ano IS NOT NULL AND tag_mes IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY escenario, barra_proyeccion, ano, tag_mes
                                    ORDER BY year DESC) AS rn,
              count(*) OVER (PARTITION BY escenario, barra_proyeccion, ano, tag_mes) AS vintages
@@ -530,7 +530,7 @@ DEMAND_KEY_CONFLICTS_SQL = f"""
 SELECT escenario, year, barra_proyeccion, ano, tag_mes, count(*) AS rows,
        count(DISTINCT MedidaHoraria2) + max(CASE WHEN MedidaHoraria2 IS NULL THEN 1 ELSE 0 END)
          AS distinct_measures
-FROM {_ROWS_SQL} GROUP BY escenario, year, barra_proyeccion, ano, tag_mes HAVING count(*) >= 2
+FROM {ROWS_SQL} GROUP BY escenario, year, barra_proyeccion, ano, tag_mes HAVING count(*) >= 2
 """
 
 _ROMAN_SQL = "[" + ", ".join(f"'{r}'" for r in
@@ -543,7 +543,7 @@ WITH r AS (SELECT escenario, year, nombre_barra,
     (CASE WHEN upper(trim(reg_rom_)) = 'RM' THEN 'XIII' ELSE upper(trim(reg_rom_)) END)
       IS DISTINCT FROM (CASE WHEN reg_num BETWEEN 1 AND 16 THEN {_ROMAN_SQL}[reg_num] END)
   THEN 1 ELSE 0 END AS bad
-  FROM {_ROWS_SQL})
+  FROM {ROWS_SQL})
 SELECT escenario, year, nombre_barra, CAST(sum(bad) AS BIGINT) AS mismatched, count(*) AS rows
 FROM r GROUP BY ALL HAVING sum(bad) > 0
 """
@@ -559,12 +559,12 @@ SELECT escenario, barra_proyeccion, nombre_barra, ano, tag_mes, MedidaHoraria2,
             WHEN ano IS NULL THEN 'null year'
             WHEN tag_mes IS NULL OR upper(trim(tag_mes)) NOT IN ({_VALID_TAGS_SQL}) THEN 'bad month'
             WHEN ano < year THEN 'late year' END AS reason
-FROM {_ROWS_SQL}) WHERE reason IS NOT NULL
+FROM {ROWS_SQL}) WHERE reason IS NOT NULL
 """
 
 DEMAND_OUTLIER_FLAGS_SQL = f"""
 WITH v AS (SELECT escenario, year, barra_proyeccion, ano, tag_mes, MedidaHoraria2
-           FROM {_ROWS_SQL} WHERE MedidaHoraria2 IS NOT NULL),
+           FROM {ROWS_SQL} WHERE MedidaHoraria2 IS NOT NULL),
 m AS (SELECT escenario, year, barra_proyeccion, median(MedidaHoraria2) AS med FROM v GROUP BY ALL),
 d AS (SELECT v.*, abs(v.MedidaHoraria2 - m.med) AS dev FROM v JOIN m USING (escenario, year, barra_proyeccion)),
 s AS (SELECT escenario, year, barra_proyeccion, median(dev) AS mad FROM d GROUP BY ALL)
@@ -574,7 +574,7 @@ FROM d JOIN s USING (escenario, year, barra_proyeccion) WHERE s.mad > 0 AND d.de
 
 DEMAND_TREND_FIT_SQL = f"""
 WITH t AS (SELECT escenario, year, barra_proyeccion, ano, sum(MedidaHoraria2) AS total
-           FROM {_ROWS_SQL} WHERE ano IS NOT NULL GROUP BY ALL HAVING sum(MedidaHoraria2) IS NOT NULL)
+           FROM {ROWS_SQL} WHERE ano IS NOT NULL GROUP BY ALL HAVING sum(MedidaHoraria2) IS NOT NULL)
 SELECT escenario, year, barra_proyeccion, count(*) AS years,
        CASE WHEN count(*) >= 2 THEN regr_slope(total, ano) END AS slope,
        CASE WHEN count(*) >= 2 THEN regr_intercept(total, ano) END AS intercept,
@@ -584,14 +584,14 @@ FROM t GROUP BY ALL
 
 APPROX_POINTS_PER_BUS_SQL = f"""
 SELECT escenario, year, nombre_barra, count(DISTINCT barra_proyeccion) AS points
-FROM {_ROWS_SQL} GROUP BY ALL
+FROM {ROWS_SQL} GROUP BY ALL
 """
 
 APPROX_DEMAND_QUANTILES_SQL = f"""
 WITH v AS (SELECT escenario, year, nombre_barra, MedidaHoraria2 AS m,
                   row_number() OVER (PARTITION BY escenario, year, nombre_barra ORDER BY MedidaHoraria2) AS rn,
                   count(*) OVER (PARTITION BY escenario, year, nombre_barra) AS n
-           FROM {_ROWS_SQL} WHERE MedidaHoraria2 IS NOT NULL)
+           FROM {ROWS_SQL} WHERE MedidaHoraria2 IS NOT NULL)
 SELECT escenario, year, nombre_barra,
        max(CASE WHEN rn = (n + 1) // 2 THEN m END) AS p50,
        max(CASE WHEN rn = (95 * n + 99) // 100 THEN m END) AS p95
