@@ -21,6 +21,7 @@ from heapq import heappop, heappush
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,15 +194,7 @@ def _lists(ends: list[int], values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(values, pa.int32()))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
-    """The token ids of every whole text: ``doc_id, ids``.
-
-    A NULL or empty text has no ids. Bytes that are no UTF-8 become U+FFFD first. Special
-    tokens' strings are ordinary text. Repeated rows are encoded each.
-    """
-    vocabulary = read_ranks(ranks_path)
-    ranks = docs.sparkSession.sparkContext.broadcast((vocabulary, merge_table(vocabulary)))  # one vocabulary file
-
+def _encoding(ranks: Broadcast, pattern: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, known = regex.compile(pattern).findall, PieceEncoder(*ranks.value)
         for batch in slices(batches, "text", 3_000_000):
@@ -210,17 +203,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> Da
             packed = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
             ends = np.cumsum([len(x) // 4 for x in packed]).tolist()
             yield pa.RecordBatch.from_arrays([batch["doc_id"], _lists(ends, np.frombuffer(b"".join(packed), np.int32))], ["doc_id", "ids"])
+    return encode
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text")).mapInArrow(encode, "doc_id long, ids array<int>")
-
-
-def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """The bytes that token ids stand for: ``doc_id, ids, decoded``."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
+def _decoding(ranks: Broadcast):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = [b""] * (max(ranks.value.values()) + 1)
-        for token, rank in ranks.value.items():
+        known, _ = ranks.value
+        tokens = [b""] * (max(known.values()) + 1)
+        for token, rank in known.items():
             tokens[rank] = token
         vocabulary = pa.array(tokens, pa.binary())
         for batch in batches:
@@ -230,15 +220,47 @@ def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
             cuts = ends[np.asarray(ids.offsets) - ids.offsets[0].as_py()]
             texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts.astype(np.int32).tobytes()), joined.buffers()[2]])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, texts], ["doc_id", "ids", "decoded"])
+    return decode
+
+
+def _send_ranks(spark: SparkSession, path: str) -> Broadcast:
+    """One vocabulary file with its merges, for every task."""
+    vocabulary = read_ranks(path)
+    return spark.sparkContext.broadcast((vocabulary, merge_table(vocabulary)))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
+    """The token ids of every whole text: ``doc_id, ids``.
+
+    A NULL or empty text has no ids. Bytes that are no UTF-8 become U+FFFD first. Special
+    tokens' strings are ordinary text. Repeated rows are encoded each.
+    """
+    ranks = _send_ranks(docs.sparkSession, ranks_path)
+    return _texts(docs).mapInArrow(_encoding(ranks, pattern), "doc_id long, ids array<int>")
+
+
+def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """The bytes that token ids stand for: ``doc_id, ids, decoded``."""
+    ranks = _send_ranks(encoded.sparkSession, ranks_path)
+    return encoded.select("doc_id", "ids").mapInArrow(_decoding(ranks), "doc_id long, ids array<int>, decoded binary")
+
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
+    """``decode_texts`` of ``encode_texts``, with one Python process a task instead of two."""
+    ranks = _send_ranks(docs.sparkSession, ranks_path)
+    encode, decode = _encoding(ranks, pattern), _decoding(ranks)
+    return _texts(docs).mapInArrow(lambda batches: decode(encode(batches)), "doc_id long, ids array<int>, decoded binary")
 
 
 def document_token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    back = decode_texts(encode_texts(docs, path), path)
+    back = encode_and_decode(docs, path)
     return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -28,7 +28,7 @@ from gridhouse.llm.tables import stored
 from gridhouse.operators.graph import edge_components
 
 #: Keys that one task sorts together.
-RANGE_KEYS = 2_000_000
+RANGE_KEYS = 1_000_000
 PACKED = "range int, settled boolean, keys binary, places binary, owners binary"
 
 

@@ -32,7 +32,7 @@ from gridhouse.llm.text import STEP, WordHashes, mix, pack_ints, shingles, slice
 #: shingles are taken for equal with probability n * m / 2**48.
 SHINGLE_BYTES = 6
 #: Shingles handled together in a task.
-SLICE = 500_000
+SLICE = 250_000
 #: Candidate rows up to which their ids are sent to every task instead of shuffling all sets.
 BROADCAST_ROWS = 1_000_000
 

@@ -19,13 +19,13 @@ from xxhash import xxh3_64_intdigest
 #: Odd multiplier of the rolling word-sequence hash.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Text handled together, which bounds a task's memory whatever the batch holds.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a bound."""
 
-    LIMIT = 300_000
+    LIMIT = 50_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
@@ -92,6 +92,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             stop = max(start + 1, int(np.searchsorted(ends, base + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Idle Python processes keep what Arrow's pool holds.
+    pa.default_memory_pool().release_unused()
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

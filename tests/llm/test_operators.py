@@ -132,6 +132,7 @@ def test_tokens_equal_the_reference_encoder(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY)
     plain = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=byte_pairs.read_ranks(path), special_tokens={})
     got = rows_of(byte_pairs.decode_texts(byte_pairs.encode_texts(docs, path), path))
+    assert got == rows_of(byte_pairs.encode_and_decode(docs, path))
     for i, text in enumerate(made_up_texts()):
         assert got[i]["ids"] == plain.encode_ordinary(text or "")
         assert bytes(got[i]["decoded"]) == (text or "").encode()
