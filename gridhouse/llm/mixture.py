@@ -87,12 +87,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), seed: int =
     plain = word_count(docs.select(*[F.col(f"`{c}`") for c in names]))
     chances = draw(plain.select(F.xxhash64("doc_id", "source", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                                 "source", key.alias("source_key"), "size"), weights, seed)
-    same = Window.partitionBy("row").orderBy("copies")
-    chosen = chances.withColumn("nth", F.row_number().over(same))
-    numbered = plain.withColumn("row", F.xxhash64("doc_id", "source", "text"))
-    again = numbered.withColumn("nth", F.row_number().over(Window.partitionBy("row").orderBy("size")))
-    return again.join(chosen.select("row", "nth", "source_size", "target", "copies"), ["row", "nth"]).select(
-        *[F.col(f"`{c}`") for c in names], "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    # Equal rows have equal ranks, so some of them may get one copy more than the others.
+    drawn = chances.groupBy("row").agg(
+        F.max("source_size").alias("source_size"), F.max("target").alias("target"), F.min("copies").alias("least"),
+        (F.sum("copies") - F.min("copies") * F.count(F.lit(1))).alias("more"))
+    # Joined and numbered by the same key, so that texts are shuffled once.
+    numbered = plain.withColumn("row", F.xxhash64("doc_id", "source", "text")).join(drawn, "row").withColumn(
+        "nth", F.row_number().over(Window.partitionBy("row").orderBy("size")))
+    mixed = numbered.withColumn("copies", F.col("least") + (F.col("nth") <= F.col("more")).cast("long"))
+    return mixed.select(*[F.col(f"`{c}`") for c in names], "size", "source_size", "target", "copies",
+                        (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def draw(sizes: DataFrame, weights: Sequence[int], seed: int) -> DataFrame:

@@ -175,6 +175,26 @@ def test_mix_keeps_clashing_columns_out(docs):
     assert mixed.count() == len(made_up_texts()) and dict(mixed.dtypes)["copies"] == "bigint"
 
 
+def test_mix_shares_copies_out_among_equal_rows(spark):
+    rows = [(1, "a", "one two")] * 6 + [(2, "b", "one two three four")]
+    got = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    of_a = [r for r in got if r["source"] == "a"]
+    assert len(got) == 7 and {r["copies"] for r in of_a} == {0, 1}
+    assert abs(sum(r["taken"] for r in of_a) - of_a[0]["target"]) <= 2
+
+
+def test_mix_shuffles_texts_once(spark):
+    documents = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mixture.mix_sources(documents)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One exchange of the texts, one of what was drawn for them.
+    assert plan.count("Exchange hashpartitioning(row#") == 2
+
+
 def test_languages_of_held_out_documents(spark):
     all_docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet")
     model = language_id.fit_trigrams(all_docs.where("doc_id % 2 = 0"))
