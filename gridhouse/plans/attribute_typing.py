@@ -109,25 +109,25 @@ TEXT_ATTRIBUTES = {
     "1 Diagrama unilineal, señalando capacidad nominal de equipos primarios  (*.dwg y *.pdf)": "diagrama_unilineal",
 }
 
-# Operating states the status attribute may name, by normalised text.
+# Operating states the status attribute may name, by their text without case and accents.
 OPERATING_STATES = {"operativa": "operativa", "en pruebas": "en pruebas",
-                    "en construcción": "en construcción"}
+                    "en construccion": "en construcción", "retirada": "retirada"}
 
 
 def commune_lookup(comunas: DataFrame) -> DataFrame:
-    """Municipality ids by normalised name; a name used in several regions maps to all of them."""
+    """Municipality ids by normalised name; a name that several municipalities share has no id."""
     return comunas.where(F.col("comunanombre").isNotNull()).groupBy(
         name_key(F.col("comunanombre")).alias("__key")).agg(
-        F.min("id_comuna").alias("id_comuna"), F.count(F.lit(1)).alias("matches"))
+        F.when(F.min("id_comuna") == F.max("id_comuna"), F.min("id_comuna")).alias("id_comuna"),
+        F.count(F.lit(1)).alias("matches"))
 
 
 def plant_attribute_types(profile: DataFrame, comunas: DataFrame) -> DataFrame:
     """One row per profile plant with its 29 attributes read as typed values.
 
     Numbers accept comma or dot decimals and an optional unit; dates the three registry
-    forms; zones any of the usual spellings; municipality names are resolved to the
-    smallest matching municipality id, with the number of matches (more than one when
-    the name is used in several regions).
+    forms; zones any of the usual spellings. A municipality name gives its id and the number
+    of matches; a name used in several regions gives no id, because the text can't tell which.
     """
     out = profile.select("id_central", *[col(label) for label in PROFILE_LABELS])
     typed = [F.col("id_central")]
@@ -142,7 +142,7 @@ def plant_attribute_types(profile: DataFrame, comunas: DataFrame) -> DataFrame:
     for label, name in CATEGORY_ATTRIBUTES.items():
         typed.append(blank_to_null(col(label)).alias(name))
         typed.append(parse_yes_no(col(label)).alias(f"{name}_si"))
-    state = F.lower(blank_to_null(col("Estado (operativa/en pruebas/en construcción)")))
+    state = F.translate(name_key(col("Estado (operativa/en pruebas/en construcción)")), "áéíóú", "aeiou")
     state_typed = F.lit(None).cast("string")
     for key, value in OPERATING_STATES.items():
         state_typed = F.when(state == key, F.lit(value)).otherwise(state_typed)

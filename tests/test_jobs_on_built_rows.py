@@ -54,13 +54,22 @@ def test_attribute_types_read_each_kind_of_text(spark):
     assert (a["punto_conexion_subestacion"], a["punto_conexion_kv"]) == ("Tami", 23.0)
     assert a["estado"] == "OPERATIVA" and a["estado_operacion"] == "operativa"
     assert (a["comuna"], a["comuna_id"], a["comuna_matches"]) == ("lide", 1, 1)
-    assert (a["embalse_comuna_1_id"], a["embalse_comuna_1_matches"]) == (2, 2)
+    assert (a["embalse_comuna_1_id"], a["embalse_comuna_1_matches"]) == (None, 2)
     assert a["distribuidora_si"] is True
     assert b["capacidad_mw"] is None and b["fecha_entrada_operacion"] is None and b["zona_huso"] is None
     assert b["comuna"] == "Nowhere" and b["comuna_id"] is None
     assert len(out) == 2
 
 
+def test_operating_states_ignore_case_and_accents(spark):
+    label = "Estado (operativa/en pruebas/en construcción)"
+    written = ["Retirada", "En construccion", "En construccio\u0301n", " EN  PRUEBAS", "otra", None]
+    profile = profile_rows(spark, [(i, {label: text}) for i, text in enumerate(written)])
+    found = at.plant_attribute_types(profile, spark.createDataFrame([], declared_schema("comunas"))).collect()
+    assert [r["estado_operacion"] for r in sorted(found, key=lambda r: r["id_central"])] == [
+        "retirada", "en construcción", "en construcción", "en pruebas", None, None]
+
+
 def test_fill_rate_counts_blank_as_empty(spark):
     label = PROFILE_LABELS[0]
     profile = profile_rows(spark, [(1, {label: "x"}), (2, {label: "  "}), (3, {})])
