@@ -322,19 +322,22 @@ def publish_plant_profile(
     database: str,
     table: str = "plant_profile",
     mode: str = "overwrite",
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Check the sources, build the profile, block on missing labels, and publish it.
 
     Column names are written verbatim; an append or partition overwrite may add columns to
     the stored table, never change a type. The attribute rows are persisted because the
-    label check and the profile both read them.
+    label check and the profile both read them. ``groups`` is a table of company groups
+    (``id_grupo, gruponombre``); without it the names come from the companies.
     """
     require_declared_sources(sources.spark, sources, REGISTRY_TABLES)
     attrs = attributes_from(sources).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_labels(attrs)
         s = sources
-        master = plant_master(s["centrales"], s["empresas"], company_groups(s["empresas"]),
+        named_groups = company_groups(s["empresas"]) if groups is None else groups
+        master = plant_master(s["centrales"], s["empresas"], named_groups,
                               s["comunas"], s["centrales_tipos"])
         counts = plant_unit_counts(s["centrales"], s["instalaciones"])
         profile = assemble_profile(master, counts, attribute_pivot(attrs))
@@ -389,10 +392,11 @@ def run_plant_profile(spark: SparkSession, root: str) -> DataFrame:
     return plant_profile_from(SourceRoot(spark, root))
 
 
-def run_plant_profile_publish(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def run_plant_profile_publish(spark: SparkSession, root: str, out_dir: str | None = None,
+                              database: str | None = None) -> DataFrame:
     """Publish the profile under the shared scratch folder and return the stored table."""
     out_dir = out_dir or new_scratch_dir(spark, "plant-profile")
-    database = f"energia_{out_dir.rsplit('-', 1)[-1]}_analytics"
+    database = database or f"energia_{out_dir.rsplit('-', 1)[-1]}_analytics"
     return publish_plant_profile(SourceRoot(spark, root), f"{out_dir}/plant_profile", database)
 
 
