@@ -137,7 +137,7 @@ def cluster(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], sketc
             pairs = apart.select("owner", F.col("head").alias("other"))
         fresh = stored(ordered(pairs).join(tried, ["a", "b"], "left_anti"), "pairs")
         if fresh.isEmpty():
-            break
+            continue
         tried = tried.unionByName(fresh)
         links = links.unionByName(stored(confirm(fresh), "links"))
     return edge_components(links, "a", "b")

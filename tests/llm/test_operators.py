@@ -15,7 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from gridhouse.llm import (byte_pairs, exact_dedup, language_id, language_model, line_dedup, mixture, neighbours, passages,
+from gridhouse.llm import (byte_pairs, collisions, exact_dedup, language_id, language_model, line_dedup, mixture, neighbours, passages,
                            perfect_hash, set_join, url_filter)
 from tests.helpers import assert_same, sf_dir
 
@@ -99,6 +99,13 @@ def test_similar_documents_equal_brute_force(docs, words, percent):
     assert {i: tuple(r)[1:] for i, r in got.items()} == {i: (len(s), find(i)) for i, s in enumerate(sets)}
 
 
+def test_texts_that_only_resemble_each_other_are_linked_past_their_head(spark):
+    # 1 is the most central text of both others' keys, but only 2 and 3 are alike.
+    members = spark.createDataFrame([(7, 1), (7, 2), (7, 3), (8, 1), (8, 4)], "key long, owner long")
+    clusters = collisions.cluster(members, lambda pairs: pairs.where("a = 2 and b = 3"))
+    assert sorted(map(tuple, clusters.collect())) == [(2, 2), (3, 2)]
+
+
 def test_segment_keys_meet_for_every_similar_pair():
     rng = np.random.default_rng(7)
     tops = set_join.size_bands(400, 80)
