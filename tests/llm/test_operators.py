@@ -133,6 +133,24 @@ def test_shared_passages_are_found_inside_other_text(spark):
     assert {r["doc_id"] for r in out} == set(range(1, 40, 2))
     assert {r["doc_id"] for r in out if not r["removed"]} == {1}
     assert all(r["doc_id"] <= r["first_word"] <= r["last_word"] < r["doc_id"] + 51 for r in out)
+    assert all((r["first_word"], r["last_word"]) == (r["doc_id"], r["doc_id"] + 50) for r in out)
+
+
+def test_every_passage_stays_in_its_first_document(spark):
+    rng = random.Random(11)
+    words = lambda n: ["".join(rng.choices("klmnoprst", k=6)) for _ in range(n)]
+    old, new = words(300), words(300)
+    texts = {1: words(40) + old + words(40), 2: words(25) + old + new + words(30), 3: words(60) + old + new + words(10)}
+    rows = [(i, " ".join(t)) for i, t in texts.items()]
+    left = {i: list(t) for i, t in texts.items()}
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r in found:
+        if r["removed"]:
+            left[r["doc_id"]][r["first_word"] : r["last_word"] + 1] = [None] * (r["last_word"] + 1 - r["first_word"])
+    assert left[1] == texts[1]
+    assert left[2][325:] == texts[2][325:] and left[2][25:300] == [None] * 275
+    # Paragraphs that are alike but not equal may take a word or two at the edges with them.
+    assert left[3][60:660] == [None] * 600 and left[3].count(None) <= 606
 
 
 def test_tokens_equal_the_reference_encoder(docs):
