@@ -5,13 +5,12 @@ count over the first word's, the word's own share, and an even share. The mixtur
 depend on how often the first word occurs, and expectation-maximisation learns them on the
 pair counts of training texts that are held out from the estimates.
 
-Words with at least ``1 / VOCABULARY`` of the training tokens have their own place in the
-pairs; there can be no more than ``VOCABULARY`` of them, so their table can be sent to every
-task. All rarer words share one place, and a word's own count gives its part of it.
+Every word has its own pairs, however rare it is. Words and pairs are known by hashes, so no
+task needs the vocabulary.
 
 Counts cover the whole table without a shuffle of single tokens. Texts are packed into
-chunks. Each chunk asks each key range once for its distinct pairs and rare words and passes
-its own counts along; the range adds them up and answers with the totals.
+chunks. Each chunk asks each key range once for its distinct words and pairs and passes its
+own counts along; the range adds them up and answers with the totals.
 """
 
 from __future__ import annotations
@@ -24,22 +23,43 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from gridhouse.llm.text import WordHashes, pack_ints, slices, text_bytes, unpack_ints
-from gridhouse.session import new_scratch_dir
+from gridhouse.llm.tables import stored
+from gridhouse.llm.text import STEP, WordHashes, mix, slices, text_bytes
 
-VOCABULARY = 1 << 20
 #: Keys that one task adds up.
 RANGE_KEYS = 2_000_000
-#: Places 0 and 1 stand for rare words and for the end of a text.
-RARE, END = 0, 1
-#: Pairs of places take 5 bytes; an odd factor and its inverse spread them evenly over ranges.
-PAIR_BITS = 40
-FACTOR = 0x9E3779B97F4A7C15 % 2**PAIR_BITS
-UNDO = pow(FACTOR, -1, 2**PAIR_BITS)
-PAIR_MASK = np.uint64(2**PAIR_BITS - 1)
+#: Text packed into one chunk; a larger one repeats fewer pairs of others.
+CHUNK_BYTES = 4_000_000
+#: The hash of a text's end, which no word has.
+END = np.uint64(xxh3_64_intdigest(b""))
+#: Keys of words are even and keys of pairs odd.
+KEY_BYTES = 7
+COUNT_BYTES = 5
+#: Bytes of numbers up to a chunk's tokens.
+PLACE_BYTES = 4
+#: What a chunk's texts are used for: estimates, mixture weights, or no learning at all.
+MAIN, HELD, UNSEEN = 0, 1, 2
 #: Steps per doubling in the table of held-out counts.
 FINE = 4
+#: Shift that makes logarithmic steps positive, and the step of a zero.
+ORIGIN, ZERO = 1024, -999
+
+
+def pack_planes(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each value: all lowest bytes first, then all second ones, and so on.
+
+    Most values are small, so the later planes are nearly all zeros and compress to nothing.
+    """
+    return np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack_planes(packed: bytes, width: int) -> np.ndarray:
+    """The values that ``pack_planes`` packed."""
+    out = np.zeros((len(packed) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(packed, np.uint8).reshape(width, -1).T
+    return out.view("<u8").ravel()
 
 
 def split_texts(docs: DataFrame) -> DataFrame:
@@ -48,88 +68,65 @@ def split_texts(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(1)).cast("int").alias("fold"))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (hash), ``main`` and ``held``: its count in training texts and in those held out from them."""
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in slices(batches, "text"):
-            found = [known.of(text) for text in batch["text"].to_pylist()]
-            held = np.repeat(np.asarray(batch["fold"]) == 0, [len(x) for x in found])
-            words, place = np.unique(np.concatenate(found), return_inverse=True)
-            total = np.bincount(place, minlength=len(words))
-            out = np.bincount(place[held], minlength=len(words))
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(total - out), pa.array(out)], ["word", "main", "held"])
-
-    each = texts.where("fold <> 1").mapInArrow(emit, "word long, main long, held long")
-    return each.groupBy("word").agg(F.sum("main").alias("main"), F.sum("held").alias("held"))
-
-
-class Places:
-    """Frequent words' places, with counts by place from all training texts and from the main part."""
-
-    def __init__(self, words: np.ndarray, total: np.ndarray, main: np.ndarray, totals: dict[str, int]):
-        order = np.argsort(words)
-        self.words = words[order]
-        ends, main_ends = totals["texts"], totals["main_texts"]
-        self.count = np.concatenate([[totals["tokens"] - ends - total.sum(), ends], total[order]]).astype(np.float64)
-        self.main = np.concatenate([[totals["main_tokens"] - main_ends - main.sum(), main_ends], main[order]]).astype(np.float64)
-        self.distinct = totals["words"] + (ends > 0)
-        self.rare_words = totals["words"] - len(words)
-
-    def of(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(words), np.int32)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at + 2, RARE).astype(np.int32)
-
-
-def _chunks(places):
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in slices(batches, "text"):
-            found = [known.of(text) for text in batch["text"].to_pylist()]
-            words = np.concatenate(found)
-            own = places.value.of(words)
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = WordHashes()
+    for batch in slices(batches, "text", CHUNK_BYTES):
+        fold = np.asarray(batch["fold"])
+        for role, chosen in ((MAIN, fold > 1), (HELD, fold == 0), (UNSEEN, fold == 1)):
+            if not chosen.any():
+                continue
+            part = batch.filter(pa.array(chosen))
+            found = [known.of(text) for text in part["text"].to_pylist()]
+            words, places = np.unique(np.concatenate(found), return_inverse=True)
             lengths = np.array([len(x) for x in found], np.int32)
             yield pa.RecordBatch.from_pydict({
-                "chunk": pa.array([int.from_bytes(os.urandom(8)) >> 1], pa.int64()),
-                "docs": [np.asarray(batch["doc_id"].fill_null(-1)).tobytes()], "nulls": [np.asarray(batch["doc_id"].is_null()).tobytes()],
-                "folds": [np.asarray(batch["fold"]).astype(np.int8).tobytes()],
-                "lengths": [lengths.tobytes()], "places": [own.tobytes()], "rares": [words[own == RARE].tobytes()]})
-    return emit
+                "chunk": pa.array([int.from_bytes(os.urandom(8)) >> 1], pa.int64()), "role": pa.array([role], pa.int32()),
+                "tokens": pa.array([int(lengths.sum()) + len(lengths)], pa.int64()),
+                "docs": [np.asarray(part["doc_id"].fill_null(-1)).tobytes()], "nulls": [np.asarray(part["doc_id"].is_null()).tobytes()],
+                "lengths": [lengths.tobytes()], "places": [pack_planes(places, PLACE_BYTES)], "words": [words.tobytes()]})
 
 
-CHUNK = "chunk long, docs binary, nulls binary, folds binary, lengths binary, places binary, rares binary"
+CHUNK = "chunk long, role int, tokens long, docs binary, nulls binary, lengths binary, places binary, words binary"
 
 
 class Chunk:
-    """A chunk's tokens as arrays: every text's words and its end, each with the token before it."""
+    """A chunk's tokens as arrays: every text's words and its end, each with the token before it.
+
+    ``keys`` are the sorted keys of its words and pairs; ``first``, ``second`` and ``pair``
+    say for each token where the one before it, itself, and both together stand there.
+    """
 
     def __init__(self, row: dict):
         self.docs, self.nulls = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["nulls"], bool)
-        self.folds = np.frombuffer(row["folds"], np.int8)
         self.lengths = np.frombuffer(row["lengths"], np.int32).astype(np.int64) + 1
-        ends = np.cumsum(self.lengths) - 1
+        words = np.append(np.frombuffer(row["words"], np.uint64), END)
+        end = len(words) - 1
         inner = np.ones(int(self.lengths.sum()), bool)
-        inner[ends] = False
-        self.tokens = np.full(len(inner), END, np.int64)
-        self.tokens[inner] = np.frombuffer(row["places"], np.int32)
-        self.before = np.concatenate([[END], self.tokens[:-1]])
+        inner[np.cumsum(self.lengths) - 1] = False
+        token = np.full(len(inner), end)
+        token[inner] = unpack_planes(row["places"], PLACE_BYTES)
+        before = np.concatenate([[end], token[:-1]])
         self.owner = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        pairs = (self.before << 20 | self.tokens).astype(np.uint64) * np.uint64(FACTOR) & PAIR_MASK
-        self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
-        self.rares, self.rare_at = np.unique(np.frombuffer(row["rares"], np.uint64), return_inverse=True)
+        short = lambda hashes: mix(hashes) >> np.uint64(64 - 8 * KEY_BYTES)
+        of_words = short(words + STEP) & ~np.uint64(1)
+        of_pairs = short(words[before] * STEP + words[token]) | np.uint64(1)
+        self.keys, at = np.unique(np.concatenate([of_words, of_pairs]), return_inverse=True)
+        self.first, self.second, self.pair = at[before], at[token], at[len(words):]
 
-    def counts(self, at: np.ndarray, size: int, owner: np.ndarray) -> tuple[bytes, bytes]:
-        fold = self.folds[owner]
-        return tuple(np.bincount(at[x], minlength=size).astype(np.uint32) for x in ((fold != 1) & (fold != 0), fold == 0))
+    def counts(self) -> np.ndarray:
+        return (np.bincount(self.second, minlength=len(self.keys)) + np.bincount(self.pair, minlength=len(self.keys))).astype(np.uint32)
 
-    def cuts(self, ranges: int) -> list[tuple[slice, slice]]:
-        """The parts of the sorted pairs and rare words that each range answers for."""
-        edge = np.arange(ranges + 1)
-        pair = np.searchsorted(self.pairs * np.uint64(ranges) >> np.uint64(PAIR_BITS), edge)
-        rare = np.searchsorted((self.rares >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), edge)
-        return [(slice(pair[i], pair[i + 1]), slice(rare[i], rare[i + 1])) for i in range(ranges)]
+    def cuts(self, ranges: int) -> list[slice]:
+        """The part of the keys that each range answers for."""
+        number = (self.keys >> np.uint64(8 * KEY_BYTES - 32)) * np.uint64(ranges) >> np.uint64(32)
+        edge = np.searchsorted(number, np.arange(ranges + 1))
+        return [slice(*x) for x in zip(edge, edge[1:])]
+
+    def totals(self, answers: pa.Table, name: str, ranges: int) -> np.ndarray:
+        out, cuts = np.zeros(len(self.keys)), self.cuts(ranges)
+        for reply in answers.select(["range", name]).to_pylist():
+            out[cuts[reply["range"]]] = unpack_planes(reply[name], COUNT_BYTES)
+        return out
 
 
 def _ask(ranges: int):
@@ -137,50 +134,56 @@ def _ask(ranges: int):
         for batch in batches:
             for row in batch.to_pylist():
                 chunk = Chunk(row)
-                main, held = chunk.counts(chunk.pair_at, len(chunk.pairs), chunk.owner)
-                rare_main, rare_held = chunk.counts(chunk.rare_at, len(chunk.rares), chunk.owner[chunk.tokens == RARE])
-                rows = [{"range": i, "chunk": row["chunk"], "pairs": pack_ints(chunk.pairs[p], 5), "main": main[p].tobytes(), "held": held[p].tobytes(),
-                         "rares": chunk.rares[r].tobytes(), "rare_counts": (rare_main[r] + rare_held[r]).tobytes()}
-                        for i, (p, r) in enumerate(chunk.cuts(ranges)) if p.stop > p.start or r.stop > r.start]
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([("range", pa.int32()), ("chunk", pa.int64())] + [
-                    (x, pa.binary()) for x in ("pairs", "main", "held", "rares", "rare_counts")]))
+                counts = chunk.counts()
+                rows = [{"range": i, "chunk": row["chunk"], "role": row["role"], "keys": pack_planes(chunk.keys[x], KEY_BYTES),
+                         "counts": pack_planes(counts[x], PLACE_BYTES)} for i, x in enumerate(chunk.cuts(ranges)) if x.stop > x.start]
+                yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                    ("range", pa.int32()), ("chunk", pa.int64()), ("role", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
     return emit
 
 
-def _mixture_parts(places: Places, pairs: np.ndarray, count: np.ndarray, main: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bucket of the first word's count, and the pair and word estimates as multiples of the even share."""
-    first, second = (pairs >> np.uint64(20)).astype(np.int64), (pairs & np.uint64(2**20 - 1)).astype(np.int64)
-    table = places.main if main else places.count
-    seen, even = table[first], 1 / (len(table) + 1)
-    word = table[second] / max(table.sum(), 1) / even
-    pair = np.where(seen > 0, count / np.maximum(seen, 1) / even, word)
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Answer each chunk with the totals of its keys: ``all`` training texts', and to held-out chunks the ``main`` part's."""
+    asked = rows.to_pylist()
+    each = [unpack_planes(r["keys"], KEY_BYTES) for r in asked]
+    sizes = [len(x) for x in each]
+    known, at = np.unique(np.concatenate(each), return_inverse=True)
+    counts, role = np.concatenate([unpack_planes(r["counts"], PLACE_BYTES) for r in asked]), np.repeat([r["role"] for r in asked], sizes)
+    main, held = (np.bincount(at, np.where(role == x, counts, 0), len(known)).astype(np.uint64) for x in (MAIN, HELD))
+    total = main + held
+    out = []
+    stops = np.cumsum(sizes)
+    for r, start, stop in zip(asked, stops - sizes, stops):
+        own = at[start:stop]
+        out.append({"chunk": r["chunk"], "range": r["range"], "role": r["role"], "all": pack_planes(total[own], COUNT_BYTES),
+                    "main": pack_planes(main[own], COUNT_BYTES) if r["role"] == HELD else b""})
+    word = known & np.uint64(1) == 0
+    out[0]["distinct"] = int(np.count_nonzero(total[word]))
+    return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int64()), ("range", pa.int32()), ("role", pa.int32()), ("all", pa.binary()),
+                                                ("main", pa.binary()), ("distinct", pa.int64())]))
+
+
+def _mixture_parts(chunk: Chunk, count: np.ndarray, tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token, the bucket of the first word's count, and the pair and word estimates as multiples of the even share."""
+    seen = count[chunk.first]
+    word = count[chunk.second] / max(tokens, 1) * (distinct + 1)
+    pair = np.where(seen > 0, count[chunk.pair] / np.maximum(seen, 1) * (distinct + 1), word)
     return np.log2(seen + 1).astype(np.int64), pair, word
 
 
-def _add_up(places):
-    def answer(rows: pa.Table) -> pa.Table:
-        asked = rows.to_pylist()
-        out = [{"chunk": r["chunk"], "range": r["range"]} for r in asked]
-        cells = None
-        for keys, counts, name in (("pairs", ("main", "held"), "pair_totals"), ("rares", ("rare_counts",), "rare_totals")):
-            each = [unpack_ints(r[keys], 5) if keys == "pairs" else np.frombuffer(r[keys], np.uint64) for r in asked]
-            known, at = np.unique(np.concatenate(each), return_inverse=True)
-            sums = [np.bincount(at, np.concatenate([np.frombuffer(r[c], np.uint32) for r in asked]), len(known)) for c in counts]
-            total = sum(sums).astype(np.uint64)
-            stops = np.cumsum([len(x) for x in each])
-            for row, start, stop in zip(out, [0, *stops], stops):
-                row[name] = pack_ints(total[at[start:stop]], 5)
-            if keys == "pairs":
-                told = sums[1] > 0
-                bucket, pair, word = _mixture_parts(places.value, known[told] * np.uint64(UNDO) & PAIR_MASK, sums[0][told], True)
-                with np.errstate(divide="ignore"):
-                    fine = [np.where(x > 0, np.round(FINE * np.log2(np.maximum(x, 1e-30))), -999) for x in (pair, word)]
-                grid, place = np.unique(np.column_stack([bucket, *fine]).astype(np.int64), axis=0, return_inverse=True)
-                cells = np.column_stack([grid, np.bincount(place.ravel(), sums[1][told], len(grid)).astype(np.int64)])
-        out[0]["cells"] = cells.tolist()
-        return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int64()), ("range", pa.int32()), ("pair_totals", pa.binary()),
-                                                    ("rare_totals", pa.binary()), ("cells", pa.list_(pa.list_(pa.int64())))]))
-    return answer
+def _held_out_cells(ranges: int, tokens: int, distinct: int):
+    def tell(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+        found = [np.empty(0, np.int64)]
+        for row in chunks.to_pylist():
+            chunk = Chunk(row)
+            bucket, *parts = _mixture_parts(chunk, chunk.totals(answers, "main", ranges), tokens, distinct)
+            for x in parts:
+                fine = np.where(x > 0, np.round(FINE * np.log2(np.maximum(x, 1e-30))), ZERO).astype(np.int64)
+                bucket = bucket * 2 * ORIGIN + fine + ORIGIN
+            found.append(bucket)
+        cells, n = np.unique(np.concatenate(found), return_counts=True)
+        return pa.table({"cell": cells, "n": n})
+    return tell
 
 
 def learn_weights(cells: np.ndarray, buckets: int, rounds: int = 60) -> np.ndarray:
@@ -203,31 +206,22 @@ def learn_weights(cells: np.ndarray, buckets: int, rounds: int = 60) -> np.ndarr
     return weights
 
 
-def _score(places, weights: np.ndarray, ranges: int):
+def _score(weights: np.ndarray, ranges: int, tokens: int, distinct: int):
     def score(chunks: pa.Table, answers: pa.Table) -> pa.Table:
-        model: Places = places.value
         out = []
         for row in chunks.to_pylist():
             chunk = Chunk(row)
-            pair_total, rare_total = np.zeros(len(chunk.pairs)), np.zeros(len(chunk.rares))
-            cuts = chunk.cuts(ranges)
-            for reply in answers.to_pylist():
-                pair, rare = cuts[reply["range"]]
-                pair_total[pair], rare_total[rare] = unpack_ints(reply["pair_totals"], 5), unpack_ints(reply["rare_totals"], 5)
-            bucket, pair, word = _mixture_parts(model, chunk.pairs * np.uint64(UNDO) & PAIR_MASK, pair_total, False)
-            mixed = (np.column_stack([pair, word, np.ones(len(pair))]) * weights[np.minimum(bucket, len(weights) - 1)]).sum(axis=1)
-            score = np.log10(mixed / (len(model.count) + 1))[chunk.pair_at]
-            is_rare = chunk.tokens == RARE
-            count = model.count[chunk.tokens]
-            count[is_rare] = rare_total[chunk.rare_at]
-            score[is_rare] += np.log10((count[is_rare] + 0.5) / (model.count[RARE] + 0.5 * (model.rare_words + 1)))
-            tokens = model.count.sum()
-            base = np.log10((count + 0.5) / (tokens + 0.5 * (model.distinct + 1)))
+            total = chunk.totals(answers, "all", ranges)
+            bucket, pair, word = _mixture_parts(chunk, total, tokens, distinct)
+            weight = weights[np.minimum(bucket, len(weights) - 1)]
+            mixed = weight[:, 0] * pair + weight[:, 1] * word + weight[:, 2]
+            count = total[chunk.second]
+            base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
             add = lambda x: np.bincount(chunk.owner, x, len(chunk.docs))
             out.append(pa.table({
-                "doc_id": pa.array(chunk.docs, mask=chunk.nulls), "held_out": chunk.folds == 1, "n_tokens": chunk.lengths,
-                "n_known": add(count > 0).astype(np.int64), "train_tokens": np.full(len(chunk.docs), int(tokens)),
-                "base_score": add(base), "score": add(score)}))
+                "doc_id": pa.array(chunk.docs, mask=chunk.nulls), "held_out": np.full(len(chunk.docs), row["role"] == UNSEEN), "n_tokens": chunk.lengths,
+                "n_known": add(count > 0).astype(np.int64), "train_tokens": np.full(len(chunk.docs), tokens),
+                "base_score": add(base), "score": add(np.log10(mixed / (distinct + 1)))}))
         return pa.concat_tables(out) if out else pa.schema([
             ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
             ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]).empty_table()
@@ -244,33 +238,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
     of the text. Repeated rows count and are scored each; a row without an id is held out.
     Other columns are ignored.
     """
-    spark = docs.sparkSession
-    texts = split_texts(docs)
-    path = new_scratch_dir(spark, "word-counts")
-    word_counts(texts).write.parquet(path)
-    counts = spark.read.parquet(path)
-    sums = counts.agg(F.sum("main"), F.sum("held"), F.count(F.lit(1))).first()
-    ends = texts.agg(F.count(F.when(F.col("fold") > 1, 1)), F.count(F.when(F.col("fold") == 0, 1))).first()
-    main, held = sums[0] or 0, sums[1] or 0
-    totals = {"tokens": main + held + ends[0] + ends[1], "main_tokens": main + ends[0], "texts": ends[0] + ends[1], "main_texts": ends[0], "words": sums[2]}
-    least = max(1, math.ceil(totals["tokens"] / (VOCABULARY - 2)))
-    frequent = counts.where(F.col("main") + F.col("held") >= least).toArrow()  # at most VOCABULARY rows
-    of = lambda c: frequent[c].to_numpy()
-    places = spark.sparkContext.broadcast(Places(of("word").view(np.uint64), of("main") + of("held"), of("main"), totals))
-
-    packed = new_scratch_dir(spark, "text-chunks")
-    texts.mapInArrow(_chunks(places), CHUNK).write.parquet(packed)
-    ranges = max(1, math.ceil((totals["tokens"] * 5 // 4) / RANGE_KEYS))
-    answers = new_scratch_dir(spark, "pair-totals")
-    spark.read.parquet(packed).mapInArrow(
-        _ask(ranges), "range int, chunk long, pairs binary, main binary, held binary, rares binary, rare_counts binary").groupBy(
-        "range").applyInArrow(_add_up(places), "chunk long, range int, pair_totals binary, rare_totals binary, cells array<array<long>>").write.parquet(answers)
-    cells = spark.read.parquet(answers).select(F.explode("cells").alias("c")).groupBy(
-        *[F.col("c")[i].alias(f"c{i}") for i in range(3)]).agg(F.sum(F.col("c")[3]).alias("n")).collect()
-    weights = learn_weights(np.array([tuple(x) for x in cells], np.float64).reshape(-1, 4), int(math.log2(totals["tokens"] + 2)) + 2)
-    replies = spark.read.parquet(answers).drop("cells")
-    return spark.read.parquet(packed).groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(
-        _score(places, weights, ranges),
+    chunks = stored(split_texts(docs).mapInArrow(_chunks, CHUNK), "text-chunks")
+    size = {r["role"]: r["n"] for r in chunks.groupBy("role").agg(F.sum("tokens").alias("n")).collect()}
+    main, tokens = size.get(MAIN, 0), size.get(MAIN, 0) + size.get(HELD, 0)
+    ranges = max(1, math.ceil(sum(size.values()) / RANGE_KEYS))
+    answers = stored(chunks.mapInArrow(_ask(ranges), "range int, chunk long, role int, keys binary, counts binary").groupBy("range").applyInArrow(
+        _add_up, "chunk long, range int, role int, all binary, main binary, distinct long"), "key-totals")
+    distinct = answers.agg(F.sum("distinct")).first()[0] or 0
+    of_held = lambda df: df.where(F.col("role") == HELD).groupBy("chunk")
+    told = of_held(chunks).cogroup(of_held(answers.select("chunk", "range", "role", "main"))).applyInArrow(
+        _held_out_cells(ranges, main, distinct), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    found = np.array([tuple(x) for x in stored(told, "held-out-counts").collect()], np.int64).reshape(-1, 2)
+    cell, wide = found[:, 0], 2 * ORIGIN
+    cells = np.column_stack([cell // wide**2, cell // wide % wide - ORIGIN, cell % wide - ORIGIN, found[:, 1]]).astype(np.float64)
+    weights = learn_weights(cells, int(math.log2(tokens + 2)) + 2)
+    return chunks.groupBy("chunk").cogroup(answers.select("chunk", "range", "all").groupBy("chunk")).applyInArrow(
+        _score(weights, ranges, tokens, distinct),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -173,6 +173,24 @@ def test_language_model_counts_and_held_out_texts(spark, docs):
         base = sum(math.log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))) for w in ws)
         assert tuple(got[i])[1:5] == (held[i], len(ws), sum(seen[w] > 0 for w in ws), total)
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] < 0
+    tokens_of = {role: [ws for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 5 in folds] for role, folds in (("all", (0, 2, 3, 4)), ("main", (2, 3, 4)), ("held", (0,)))}
+    words, pairs = ({role: collections.Counter(x for ws in texts for x in take(ws)) for role, texts in tokens_of.items()}
+                    for take in (lambda ws: ws, lambda ws: zip([None, *ws], ws)))
+    even = len(seen) + 1
+
+    def parts(role, a, b):
+        word = words[role][b] / sum(words[role].values()) * even
+        return int(math.log2(words[role][a] + 1)), pairs[role][a, b] / words[role][a] * even if words[role][a] else word, word
+
+    step = lambda x: round(4 * math.log2(x)) if x > 0 else -999
+    cells = collections.Counter()
+    for (a, b), n in pairs["held"].items():
+        bucket, pair, word = parts("main", a, b)
+        cells[bucket, step(pair), step(word)] += n
+    weights = language_model.learn_weights(np.array([(*k, n) for k, n in cells.items()], float), int(math.log2(total + 2)) + 2)
+    for i, ws in tokens.items():
+        each = [(weights[k] @ [pair, word, 1]) / even for k, pair, word in (parts("all", a, b) for a, b in zip([None, *ws], ws))]
+        assert got[i]["score"] == pytest.approx(sum(map(math.log10, each)), rel=1e-6)
     scored = language_model.document_scores(spark, sf_dir("sf0.01")).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert scored[0] > scored[1]
 
