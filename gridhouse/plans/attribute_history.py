@@ -2,7 +2,7 @@
 
 Sheet values are revised by appending rows; the modification time, not the file order,
 decides which value is current. Current values are kept in a stored table that each batch
-of changes is merged into, the full history as validity intervals (type-2 slowly changing
+or stream of changes is merged into, the full history as validity intervals (type-2 slowly changing
 dimension), and a change log lists which profile cells differ between two builds.
 """
 
@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhouse.operators.columns import col
+from gridhouse.operators.joins import attach_by_key
 from gridhouse.operators.reshape import next_in_order
-from gridhouse.plans.plant_profile import plant_profile_from, plant_profile_sql
-from gridhouse.plans.profile_spec import profile_columns
+from gridhouse.plans.plant_profile import attributes_from, first_value_order, plant_profile_sql, plants_from
+from gridhouse.plans.profile_spec import PROFILE_LABELS, profile_columns
 from gridhouse.session import new_scratch_dir
-from gridhouse.sinks.parquet import write_parquet
+from gridhouse.sinks.keyed import KeyedTable
 from gridhouse.plans.sql_text import quoted_name, text_literal
 from gridhouse.sources.parquet import SourceRoot
+from gridhouse.sources.schemas import declared_schema
 
 KEYS = ["id_ftaplicada", "id_fte_dato"]
 VALUE = "fta_datovalortexto"
@@ -62,40 +64,19 @@ def merge_current_values(current: DataFrame | None, changes: DataFrame) -> DataF
     return current_values(batch if current is None else current.select(*CURRENT_COLUMNS).unionByName(batch))
 
 
-SNAPSHOT_LOG = "_snapshots"
-
-
-def latest_snapshot(spark: SparkSession, table_root: str) -> int | None:
-    """Number of the newest complete snapshot under ``table_root``, if any.
-
-    Completed snapshots are listed in a small log table beside them, so finding the newest
-    one reads that log, not the snapshots.
-    """
-    try:
-        row = spark.read.parquet(f"{table_root}/{SNAPSHOT_LOG}").agg(F.max("snapshot")).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-    return row[0]
+def current_values_table(spark: SparkSession, table_root: str) -> KeyedTable:
+    """The stored current values; batch jobs and the value stream change the same table."""
+    return KeyedTable(spark, table_root, declared_schema("ft_aplicada_datos"), KEYS, current_values)
 
 
 def upsert_current_values(spark: SparkSession, changes: DataFrame, table_root: str) -> DataFrame:
-    """Merge ``changes`` into the stored current-values table and return the new version.
+    """Merge ``changes`` into the current-values table at ``table_root`` and return it.
 
-    The table is a series of snapshots ``snapshot=<n>`` under ``table_root``; a merge reads
-    the newest complete one and writes the next, then records it in the snapshot log. A
-    merge stopped before recording leaves the previous snapshot current, and its rerun
-    rewrites the same next snapshot.
+    Only the buckets of the changed fields are rewritten.
     """
-    last = latest_snapshot(spark, table_root)
-    current = None if last is None else spark.read.parquet(f"{table_root}/snapshot={last}")
-    merged = merge_current_values(current, changes)
-    number = 0 if last is None else last + 1
-    target = f"{table_root}/snapshot={number}"
-    write_parquet(merged, target, "overwrite")
-    write_parquet(spark.createDataFrame([(number,)], "snapshot bigint"), f"{table_root}/{SNAPSHOT_LOG}", "append", rebalance=False)
-    return spark.read.parquet(target).select(*CURRENT_COLUMNS)
+    table = current_values_table(spark, table_root)
+    table.upsert(changes.where(F.col("id_fte_dato").isNotNull()))
+    return table.read()
 
 
 # ---------------------------------------------------------------------------------------
@@ -150,12 +131,6 @@ def merge_history(history: DataFrame, changes: DataFrame) -> DataFrame:
 DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def values_before(changes: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """The sheet values known before ``cutoff`` (rows without a time are kept)."""
-    ts = F.col(MODIFIED)
-    return changes.where(ts.isNull() | (ts < F.lit(cutoff)))
-
-
 def profile_changes(old: DataFrame, new: DataFrame, key: str = "id_central") -> DataFrame:
     """Cells that differ between two builds of a table with a unique key.
 
@@ -182,12 +157,42 @@ def profile_changes(old: DataFrame, new: DataFrame, key: str = "id_central") ->
                            change.alias("change")).where(F.col("change").isNotNull())
 
 
+def attribute_builds(attributes: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Each plant name's published attributes now and as known before ``cutoff``.
+
+    ``attributes`` holds the modification time; values without one were always known. Returns
+    ``centralnombre``, ``known`` (there was any attribute before) and ``values``, a map from
+    label to its first value in either build. Both builds come from one aggregation.
+    """
+    before = F.col(MODIFIED).isNull() | (F.col(MODIFIED) < F.lit(cutoff))
+    order = first_value_order()
+    per_label = attributes.groupBy("centralnombre", "conceptonombre").agg(
+        F.min_by(VALUE, order).alias("new"), F.min_by(VALUE, F.when(before, order)).alias("old"), F.bool_or(before).alias("known"))
+    entry = F.when(F.col("conceptonombre").isin(PROFILE_LABELS), F.struct("conceptonombre", F.struct("old", "new")))
+    values = F.map_from_entries(F.collect_list(entry))
+    return per_label.groupBy("centralnombre").agg(F.bool_or("known").alias("known"), values.alias("values"))
+
+
 def plant_profile_change_log(sources: SourceRoot, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Profile cells changed between the build from values known before ``cutoff`` and now."""
-    datos = sources["ft_aplicada_datos"]
-    old = plant_profile_from(sources, ft_aplicada_datos=values_before(datos, cutoff))
-    new = plant_profile_from(sources)
-    return profile_changes(old, new)
+    """Profile cells changed between the build from values known before ``cutoff`` and now.
+
+    Only the attributes depend on the cutoff, so every source is read once. Values are never
+    withdrawn: a plant can enter the profile, but not leave it.
+    """
+    master, counts = plants_from(sources)
+    builds = attribute_builds(attributes_from(sources, more=[MODIFIED]), cutoff)
+    plants = attach_by_key(attach_by_key(master, counts, "centralnombre"), builds, "centralnombre")
+    cells = []
+    for name in profile_columns():
+        if name in PROFILE_LABELS:
+            value = F.try_element_at("values", F.lit(name))
+            cells.append(F.struct(F.lit(name).alias("column_name"), value["old"].alias("old_value"), value["new"].alias("new_value")))
+        elif name != "id_central":
+            now = col(name).cast("string")
+            cells.append(F.struct(F.lit(name).alias("column_name"), F.when(F.col("known"), now).alias("old_value"), now.alias("new_value")))
+    change = F.when(~F.col("known"), "added").when(~F.col("old_value").eqNullSafe(F.col("new_value")), "updated")
+    return plants.select("id_central", "known", F.inline(F.array(*cells))).select(
+        "id_central", "column_name", "old_value", "new_value", change.alias("change")).where("change IS NOT NULL")
 
 
 # ---------------------------------------------------------------------------------------

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridhouse.operators.columns import filter_equals, filter_in, select_columns
@@ -165,22 +165,24 @@ def plant_attributes(
     datos_tecnicos: DataFrame,
     conceptos: DataFrame,
     concept_ids: Sequence[int] = PROFILE_CONCEPT_IDS,
+    more: Sequence[str] = (),
 ) -> DataFrame:
     """Long attribute rows: one per match of the six-hop chain, allow-listed concepts only.
 
     The sheet values meet the fields, items and concepts in turn, each small enough for the
     planner to broadcast, then the values meet the plants' sheets on the sheet id, so the largest table is
     shuffled at most once, and not at all when it is bucketed on the sheet id. Repeated value rows stay
-    repeated; NULL keys match nothing; values are copied as stored.
+    repeated; NULL keys match nothing; values are copied as stored. ``more`` names further columns
+    of the sheet values to keep.
     """
     wanted = F.col("id_concepto").isin(list(concept_ids))
-    values = (ft_aplicada_datos.select("id_ftaplicada", "id_fte_dato", "fta_datovalortexto")
+    values = (ft_aplicada_datos.select("id_ftaplicada", "id_fte_dato", "fta_datovalortexto", *more)
               .join(ft_estandar_datos.select("id_fte_dato", "id_datotecnico"), "id_fte_dato")
               .join(datos_tecnicos.where(wanted).select("id_datotecnico", "id_concepto"), "id_datotecnico")
               .join(conceptos.where(wanted).select("id_concepto", "conceptonombre"), "id_concepto"))
     sheets = plant_sheets(centrales, instalaciones, ft_aplicadas)
     out = inner_lookup(values, sheets, "id_ftaplicada", "id_ftaplicada")
-    return select_columns(out, ATTRIBUTE_COLUMNS)
+    return select_columns(out, [*ATTRIBUTE_COLUMNS, *more])
 
 
 def first_value_order():
@@ -278,30 +280,26 @@ def assemble_profile(
 
 
 def plant_profile_from(sources: SourceRoot, labels: Sequence[str] = PROFILE_LABELS,
-                       concept_ids: Sequence[int] = PROFILE_CONCEPT_IDS,
-                       ft_aplicada_datos: DataFrame | None = None) -> DataFrame:
-    """Build the 39-column plant profile from a root of registry extracts.
+                       concept_ids: Sequence[int] = PROFILE_CONCEPT_IDS) -> DataFrame:
+    """Build the 39-column plant profile from a root of registry extracts."""
+    master, counts = plants_from(sources)
+    return assemble_profile(master, counts, attribute_pivot(attributes_from(sources, concept_ids), labels), labels)
 
-    ``ft_aplicada_datos`` replaces the sheet-value table, e.g. with the values known at an
-    earlier cutoff.
-    """
+
+def plants_from(sources: SourceRoot) -> tuple[DataFrame, DataFrame]:
+    """The plants with their looked-up names, and the unit counts by plant name."""
     s = sources
     master = plant_master(s["centrales"], s["empresas"], company_groups(s["empresas"]),
                           s["comunas"], s["centrales_tipos"])
-    counts = plant_unit_counts(s["centrales"], s["instalaciones"])
-    attrs = plant_attributes(
-        s["centrales"], s["instalaciones"], s["ft_aplicadas"],
-        ft_aplicada_datos if ft_aplicada_datos is not None else s["ft_aplicada_datos"],
-        s["ft_estandar_datos"], s["datos_tecnicos"], s["conceptos"], concept_ids,
-    )
-    return assemble_profile(master, counts, attribute_pivot(attrs, labels), labels)
+    return master, plant_unit_counts(s["centrales"], s["instalaciones"])
 
 
-def attributes_from(sources: SourceRoot) -> DataFrame:
+def attributes_from(sources: SourceRoot, concept_ids: Sequence[int] = PROFILE_CONCEPT_IDS,
+                    more: Sequence[str] = ()) -> DataFrame:
     s = sources
     return plant_attributes(s["centrales"], s["instalaciones"], s["ft_aplicadas"],
                             s["ft_aplicada_datos"], s["ft_estandar_datos"], s["datos_tecnicos"],
-                            s["conceptos"])
+                            s["conceptos"], concept_ids, more)
 
 
 class MissingLabels(RuntimeError):
@@ -323,15 +321,17 @@ def publish_plant_profile(
     table: str = "plant_profile",
     mode: str = "overwrite",
     groups: DataFrame | None = None,
+    count: Observation | None = None,
 ) -> DataFrame:
     """Check the sources, build the profile, block on missing labels, and publish it.
 
     Column names are written verbatim; an append or partition overwrite may add columns to
     the stored table, never change a type. The attribute rows are persisted because the
     label check and the profile both read them. ``groups`` is a table of company groups
-    (``id_grupo, gruponombre``); without it the names come from the companies.
+    (``id_grupo, gruponombre``); without it the names come from the companies. ``count`` takes
+    the number of plants written, as ``row_count``.
     """
-    require_declared_sources(sources.spark, sources, REGISTRY_TABLES)
+    require_declared_sources(sources, REGISTRY_TABLES)
     attrs = attributes_from(sources).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_labels(attrs)
@@ -341,7 +341,7 @@ def publish_plant_profile(
                               s["comunas"], s["centrales_tipos"])
         counts = plant_unit_counts(s["centrales"], s["instalaciones"])
         profile = assemble_profile(master, counts, attribute_pivot(attrs))
-        published = publish_table(profile, path, database, table, mode)
+        published = publish_table(profile, path, database, table, mode, count=count)
     finally:
         attrs.unpersist()
     return select_columns(published, profile_columns())

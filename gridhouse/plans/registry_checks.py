@@ -8,8 +8,7 @@ municipality and plant type.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,76 +18,51 @@ from gridhouse.operators.joins import inner_lookup, left_lookup
 from gridhouse.operators.quality import duplicate_stats, reference_checks
 from gridhouse.operators.sketches import distinct_estimate, distinct_sketch
 from gridhouse.plans.profile_spec import PROFILE_CONCEPT_IDS
+from gridhouse.sources.footers import StoredTable, stored_tables
 from gridhouse.sources.parquet import SourceRoot
-from gridhouse.sources.schemas import DECLARED_COLUMNS, RAW_TABLES, SQL_TYPES
+from gridhouse.sources.schemas import DECLARED_COLUMNS, RAW_TABLES, SOURCE_TABLES
 
 
 # ---------------------------------------------------------------------------------------
 # Schemas, duplicates, references
 # ---------------------------------------------------------------------------------------
 
-def stored_types(spark: SparkSession, path: str) -> tuple[int, dict[str, list]]:
-    """The number of a table's files, and each column's types, one for every file that has it.
-
-    Spark reads each file's footer in a task; the driver only keeps names and types.
-    """
-    files = spark.read.parquet(path).inputFiles()
-    with ThreadPoolExecutor(16) as pool:
-        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files)) or [spark.read.parquet(path).schema]
-    found: dict[str, list] = {}
-    for schema in schemas:
-        for field in schema.fields:
-            found.setdefault(field.name, []).append(field.dataType)
-    return len(schemas), found
-
-
-def schema_findings(spark: SparkSession, sources: SourceRoot,
-                    tables: Sequence[str] = RAW_TABLES) -> list[tuple]:
+def schema_findings(stored: Mapping[str, StoredTable]) -> list[tuple]:
     """(table, column, declared, present, type_ok) per declared or stored column.
 
     Every file counts: a column is present when all files have it, and its type is right
-    when it is in all of them. Only file metadata is read.
+    when it is in all of them.
     """
     findings = []
-    for table in tables:
-        files, stored = stored_types(spark, sources.path(table))
-        declared = {name: SQL_TYPES[t] for name, t in DECLARED_COLUMNS[table]}
-        for name, dtype in declared.items():
-            types = stored.get(name, [])
-            present = len(types) == files
-            findings.append((table, name, True, present, present and all(t == dtype for t in types)))
-        findings += [(table, name, False, True, False) for name in stored if name not in declared]
+    for table, found in stored.items():
+        declared = dict(DECLARED_COLUMNS[table])
+        findings += [(table, name, True, found.has(name), found.has_only(name, kind)) for name, kind in declared.items()]
+        findings += [(table, name, False, True, False) for name in found.columns if name not in declared]
     return findings
 
 
-def source_schema_check(spark: SparkSession, sources: SourceRoot,
-                        tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+def source_schema_check(sources: SourceRoot, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
     """Per declared or stored column: declared, present, type as declared, table row count.
 
-    Row counts run as one Spark job with a branch per table.
+    Columns and row counts come from the files' footers; no rows are read.
     """
-    counts = None
-    for table in tables:
-        n = sources[table].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"), "row_count")
-        counts = n if counts is None else counts.unionByName(n)
-    report = spark.createDataFrame(
-        schema_findings(spark, sources, tables),
-        "table_name string, column_name string, declared boolean, present boolean, type_ok boolean")
-    return report.join(counts, "table_name", "left")
+    stored = stored_tables(sources.spark, {t: sources.path(t) for t in tables})
+    return sources.spark.createDataFrame(
+        [(*finding, stored[finding[0]].rows) for finding in schema_findings(stored)],
+        "table_name string, column_name string, declared boolean, present boolean, type_ok boolean, row_count bigint")
 
 
 class SourceSchemaError(RuntimeError):
     """Raised when an input lacks a declared column, has another type, or an extra column."""
 
 
-def require_declared_sources(spark: SparkSession, sources: SourceRoot,
-                             tables: Sequence[str] = RAW_TABLES) -> None:
+def require_declared_sources(sources: SourceRoot, tables: Sequence[str] = SOURCE_TABLES) -> None:
     """Stop the job when any source fails the schema check, naming the failing columns.
 
-    Reads metadata only, so it is cheap to run before every job.
+    One Spark job reads the footers of all files, so it is cheap to run before every job.
     """
-    bad = [(t, c) for t, c, declared, present, ok in schema_findings(spark, sources, tables)
+    stored = stored_tables(sources.spark, {t: sources.path(t) for t in tables})
+    bad = [(t, c) for t, c, declared, present, ok in schema_findings(stored)
            if not (declared and present and ok)]
     if bad:
         raise SourceSchemaError(f"sources differ from their declared schema: {bad}")
@@ -280,7 +254,7 @@ def plants_per_commune_type(centrales: DataFrame, comunas: DataFrame,
 # ---------------------------------------------------------------------------------------
 
 def run_source_schema_check(spark: SparkSession, root: str) -> DataFrame:
-    return source_schema_check(spark, SourceRoot(spark, root))
+    return source_schema_check(SourceRoot(spark, root))
 
 
 def run_duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
@@ -341,16 +315,16 @@ def run_plants_per_commune_type(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 _DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "double": "DOUBLE",
-               "timestamp": "TIMESTAMP WITH TIME ZONE"}
+               "timestamp": "TIMESTAMP WITH TIME ZONE", "date": "DATE"}
 
 _DECLARED_VALUES_SQL = ",\n  ".join(
-    f"('{t}', '{c}', '{_DUCK_TYPES[ty]}')" for t in RAW_TABLES for c, ty in DECLARED_COLUMNS[t])
+    f"('{t}', '{c}', '{_DUCK_TYPES[ty]}')" for t in SOURCE_TABLES for c, ty in DECLARED_COLUMNS[t])
 
 _STORED_SQL = "\n  UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, column_name, column_type FROM (DESCRIBE {t})" for t in RAW_TABLES)
+    f"SELECT '{t}' AS table_name, column_name, column_type FROM (DESCRIBE {t})" for t in SOURCE_TABLES)
 
 _COUNTS_SQL = "\n  UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES)
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in SOURCE_TABLES)
 
 SOURCE_SCHEMA_CHECK_SQL = f"""
 WITH d AS (SELECT * FROM (VALUES

@@ -1,14 +1,16 @@
 """Writers: gzip Parquet datasets, partition overwrites and catalog registration."""
 
+from gridhouse.sinks.keyed import KeyedTable
 from gridhouse.sinks.parquet import (
     WRITE_MODES,
     ZoneTarget,
     ensure_database,
     evolve_schema,
+    load_partitions,
     overwrite_partitions,
     publish_table,
     publish_zones,
-    register_table,
+    switch_zones,
     table_name,
     write_bucketed,
     write_parquet,
@@ -17,14 +19,16 @@ from gridhouse.sinks.parquet import (
 )
 
 __all__ = [
+    "KeyedTable",
     "WRITE_MODES",
     "ZoneTarget",
     "ensure_database",
     "evolve_schema",
+    "load_partitions",
     "overwrite_partitions",
     "publish_table",
     "publish_zones",
-    "register_table",
+    "switch_zones",
     "table_name",
     "write_bucketed",
     "write_parquet",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -24,9 +25,10 @@ SQL_TYPES: dict[str, DataType] = {
     "string": StringType(),
     "double": DoubleType(),
     "timestamp": TimestampType(),
+    "date": DateType(),
 }
 
-# Registry extracts (plant profile sources) and the two demand forecast scenarios.
+# Registry extracts (plant profile sources), the two demand forecast scenarios, company groups and fuel stocks.
 DECLARED_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "centrales": [
         ("id_central", "bigint"),
@@ -112,6 +114,31 @@ DECLARED_COLUMNS: dict[str, list[tuple[str, str]]] = {
         ("reg_num", "int"),
         ("year", "int"),
     ],
+    "grupos": [
+        ("id_grupo", "bigint"),
+        ("gruponombre", "string"),
+    ],
+    "fuels_types": [
+        ("id", "bigint"),
+        ("name", "string"),
+    ],
+    "declarations_stocks_types": [
+        ("id", "bigint"),
+        ("declarations_groups_type_id", "bigint"),
+        ("titles_stocks_report_id", "bigint"),
+        ("declarations_group_name", "string"),
+        ("titles_stocks_report_name", "string"),
+    ],
+    "declarations_stocks": [
+        ("id", "bigint"),
+        ("coordinated_id", "bigint"),
+        ("power_station_id", "bigint"),
+        ("fuels_type_id", "bigint"),
+        ("declarations_stocks_type_id", "bigint"),
+        ("stock_date", "date"),
+        ("stock_amount", "double"),
+        ("declared_at", "timestamp"),
+    ],
 }
 
 REGISTRY_TABLES = [
@@ -128,6 +155,8 @@ REGISTRY_TABLES = [
 ]
 DEMAND_TABLES = ["demanda_medio", "demanda_alto"]
 RAW_TABLES = REGISTRY_TABLES + DEMAND_TABLES
+FUEL_TABLES = ["grupos", "fuels_types", "declarations_stocks_types", "declarations_stocks"]
+SOURCE_TABLES = RAW_TABLES + FUEL_TABLES
 
 
 def declared_schema(table: str) -> StructType:

@@ -1,11 +1,10 @@
 """Streaming maintenance of sheet-field values.
 
-Two stateful streams over arriving sheet-value rows:
+Two streams over arriving sheet-value rows:
 
-* current values: a streaming aggregation keyed by (sheet, field) keeps, in the
-  checkpointed state store, the value that wins under the same total order as the batch
-  job (latest time, then smallest value), so late rows never replace newer ones and
-  repeats change nothing; each micro-batch's updated keys go to an idempotent change log;
+* current values: each micro-batch is merged into the table that the batch job maintains,
+  under the same total order (latest time, then smallest value), so late rows never replace
+  newer ones and repeats change nothing;
 * changes per month: a streaming count keyed by (month of modification, sheet), with no
   watermark so late rows still count in their own month; the per-month totals are summed
   from the latest per-key counts.
@@ -13,20 +12,21 @@ Two stateful streams over arriving sheet-value rows:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridhouse.plans.attribute_history import CURRENT_COLUMNS, KEYS, MODIFIED, VALUE, latest_first
+from gridhouse.plans.attribute_history import MODIFIED, current_values_table, upsert_current_values
 from gridhouse.session import new_scratch_dir
-from gridhouse.sinks.parquet import write_parquet
 from gridhouse.streaming.changelog import changelog_writer, read_latest
 from gridhouse.streaming.sources import stream_table
 
 
-def _run(updates: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(changelog_writer(log_path)))
+def _run(rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str, checkpoint: str,
+         available_now: bool = True) -> StreamingQuery:
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -35,40 +35,25 @@ def _run(updates: DataFrame, log_path: str, checkpoint: str, available_now: bool
 # Current values
 # ---------------------------------------------------------------------------------------
 
-def current_value_updates(changes: DataFrame) -> DataFrame:
-    """Streaming aggregation of the current value per (sheet, field)."""
-    rows = changes.where(F.col("id_fte_dato").isNotNull())
-    pick = F.min_by(F.struct(F.col(VALUE), F.col(MODIFIED)), latest_first()).alias("__c")
-    return rows.groupBy(*KEYS).agg(pick).select(
-        *KEYS, F.col(f"__c.{VALUE}").alias(VALUE), F.col(f"__c.{MODIFIED}").alias(MODIFIED))
-
-
-def start_current_values_stream(changes: DataFrame, log_path: str, checkpoint: str,
+def start_current_values_stream(changes: DataFrame, table_root: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
-    return _run(current_value_updates(changes), log_path, checkpoint, available_now)
-
+    """Merge arriving changes into the stored current values.
 
-def read_current_values(spark: SparkSession, log_path: str) -> DataFrame:
-    """The current-values table as of the last committed micro-batch."""
-    return read_latest(spark, log_path, KEYS, [VALUE, MODIFIED]).select(*CURRENT_COLUMNS)
-
-
-def materialize_current_values(spark: SparkSession, log_path: str, out_path: str) -> DataFrame:
-    """Write the current values resolved from the change log as a plain table and return it.
-
-    Readers that want one row per field without resolving the log read this copy; it is
-    rebuilt whole from the log, so rerunning it is safe at any time.
+    A micro-batch that is replayed after a stop changes nothing, so the checkpoint and the
+    table need no common transaction.
     """
-    write_parquet(read_current_values(spark, log_path), out_path, "overwrite")
-    return spark.read.parquet(out_path)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_current_values(batch.sparkSession, batch, table_root)
+
+    return _run(changes, merge, "append", checkpoint, available_now)
 
 
-def stream_current_values(spark: SparkSession, folder: str, log_path: str, checkpoint: str,
+def stream_current_values(spark: SparkSession, folder: str, table_root: str, checkpoint: str,
                           file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file now in ``folder`` and return the current values."""
     changes = stream_table(spark, folder, "ft_aplicada_datos", file_glob, max_files_per_trigger)
-    start_current_values_stream(changes, log_path, checkpoint).awaitTermination()
-    return read_current_values(spark, log_path)
+    start_current_values_stream(changes, table_root, checkpoint).awaitTermination()
+    return current_values_table(spark, table_root).read()
 
 
 # ---------------------------------------------------------------------------------------
@@ -98,7 +83,7 @@ def read_changes_per_month(spark: SparkSession, log_path: str) -> DataFrame:
 def stream_changes_per_month(spark: SparkSession, folder: str, log_path: str, checkpoint: str,
                              file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     changes = stream_table(spark, folder, "ft_aplicada_datos", file_glob, max_files_per_trigger)
-    _run(monthly_sheet_counts(changes), log_path, checkpoint).awaitTermination()
+    _run(monthly_sheet_counts(changes), changelog_writer(log_path), "update", checkpoint).awaitTermination()
     return read_changes_per_month(spark, log_path)
 
 
@@ -108,7 +93,7 @@ def stream_changes_per_month(spark: SparkSession, folder: str, log_path: str, ch
 
 def run_attribute_values_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     base = new_scratch_dir(spark, "values-stream")
-    return stream_current_values(spark, root, f"{base}/current_log", f"{base}/_checkpoint",
+    return stream_current_values(spark, root, f"{base}/current", f"{base}/_checkpoint",
                                  "ft_aplicada_datos.parquet")
 
 

@@ -34,8 +34,10 @@ def test_fuel_dimensions_are_published_from_their_extracts(spark, tmp_dir):
         f"{tmp_dir}/in/declarations_stocks_types.parquet")
     assert main(["fuel_dimensions_refresh", "--root", f"{tmp_dir}/in", "--tables", f"{tmp_dir}/out",
                  "--database", "cli_fuel_analytics"]) == 0
-    for target in fuel_dimensions.default_targets(f"{tmp_dir}/out").values():
-        assert spark.read.parquet(target.analytics_path).count() == spark.read.parquet(target.staging_path).count() == 1
+    for name, target in fuel_dimensions.default_targets(f"{tmp_dir}/out").items():
+        published = spark.table(f"cli_fuel_analytics.{name}")
+        assert published.count() == spark.table(f"energia_prod_staging.{name}").count() == 1
+        assert target.analytics_path in published.inputFiles()[0]
 
 
 def test_profile_takes_a_table_of_company_groups(spark, tmp_dir):

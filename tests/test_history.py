@@ -1,10 +1,19 @@
 """Current values and history of sheet fields: batch merges agree with one full build."""
 
 import datetime as dt
+import glob
 import itertools
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from gridhouse.plans import attribute_history as ah
+from gridhouse.plans.plant_profile import plant_profile_from
+from gridhouse.sinks import keyed
+from gridhouse.sources.parquet import SourceRoot
 from gridhouse.sources.schemas import declared_schema
+from tests.helpers import sf_dir
 
 T = dt.datetime
 
@@ -64,7 +73,43 @@ def test_upsert_into_stored_table(spark, tmp_dir):
     ah.upsert_current_values(spark, changes(spark, ROWS[:5]), root)
     out = ah.upsert_current_values(spark, changes(spark, ROWS[5:]), root)
     assert as_set(out) == brute_force_current(ROWS)
-    assert ah.latest_snapshot(spark, root) == 1
+
+
+def data_files(root):
+    return {p: os.path.getmtime(p) for p in glob.glob(f"{root}/version=*/bucket=*/*.parquet")}
+
+
+def test_a_small_batch_rewrites_only_its_bucket(spark, tmp_dir):
+    table = ah.current_values_table(spark, f"{tmp_dir}/current")
+    many = [(sheet, 10, "a", T(2020, 1, 1)) for sheet in range(300)]
+    assert len(table.upsert(changes(spark, many))) > 50 and table.superseded() == []
+    before = data_files(table.root)
+    touched = table.upsert(changes(spark, [(7, 10, "b", T(2021, 1, 1))]))
+    after = data_files(table.root)
+    assert len(touched) == 1 and before.items() <= after.items() and len(after) == len(before) + 1
+    assert table.superseded() == [f"{table.root}/version=0/bucket={touched[0]}"]
+    assert as_set(table.read()) == {(s, f, "b" if s == 7 else v, T(2021, 1, 1) if s == 7 else t) for s, f, v, t in many}
+
+
+def test_a_batch_stopped_before_it_was_recorded_does_not_show(spark, tmp_dir, monkeypatch):
+    table = ah.current_values_table(spark, f"{tmp_dir}/current")
+    assert table.read().count() == 0 and table.upsert(changes(spark, [])) == []
+    table.upsert(changes(spark, ROWS[:2]))
+    write = keyed.write_parquet
+
+    def stop(df, path, *args, **more):
+        if path.endswith(keyed.COMMITS):
+            raise KeyboardInterrupt
+        write(df, path, *args, **more)
+
+    monkeypatch.setattr(keyed, "write_parquet", stop)
+    for batch in (ROWS[2:4], ROWS[4:8]):
+        with pytest.raises(KeyboardInterrupt):
+            table.upsert(changes(spark, batch))
+        assert as_set(table.read()) == brute_force_current(ROWS[:2])
+    monkeypatch.undo()
+    rest = changes(spark, ROWS[2:])
+    assert as_set(ah.upsert_current_values(spark, rest, table.root)) == brute_force_current(ROWS)
 
 
 def test_history_closes_versions_and_merges_incrementally(spark):
@@ -108,3 +153,16 @@ def test_next_in_order_splits_a_hot_key_across_chunks(spark):
     chunks = (df.repartitionByRange(8, "a", "b", "t").where("a = 1")
               .selectExpr("spark_partition_id() AS p").distinct().count())
     assert chunks > 1
+
+
+def test_change_log_reads_the_sheet_values_once_and_agrees_with_two_builds(spark):
+    sources = SourceRoot(spark, sf_dir("sf0.001"))
+    cutoff = T(2022, 6, 1)
+    log = ah.plant_profile_change_log(sources, cutoff)
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("fta_datovalortexto#") and plan.count("Relation [id_ftaplicada#") == 2  # the sheets and their values
+    before = SourceRoot(spark, sf_dir("sf0.001"))
+    values = before["ft_aplicada_datos"]
+    before._opened["ft_aplicada_datos"] = values.where(F.col(ah.MODIFIED).isNull() | (F.col(ah.MODIFIED) < F.lit(cutoff)))
+    assert as_set(log) == as_set(ah.profile_changes(plant_profile_from(before), plant_profile_from(sources)))
+    assert log.where("change = 'added'").count() and log.where("change = 'updated'").count()

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Observation, SparkSession
 
 from gridhouse.functions.casts import cast_ids, cast_text
 from gridhouse.operators.columns import rename_columns, select_columns
@@ -19,7 +20,8 @@ from gridhouse.operators.quality import (
 )
 from gridhouse.operators.reshape import keep_first, ordering, pivot_attributes, union_by_name
 from gridhouse.plans import fuel_dimensions as fd
-from gridhouse.sinks.parquet import evolve_schema, publish_table, write_parquet
+from gridhouse.sinks import parquet
+from gridhouse.sinks.parquet import ZoneTarget, evolve_schema, load_partitions, publish_table, publish_zones, rows_written, switch_zones, write_parquet
 from gridhouse.sources.parquet import VintageNotFound, scan_vintage
 
 
@@ -188,7 +190,7 @@ def test_refresh_stops_before_writing_an_empty_dimension(spark, tmp_dir):
                               "energia_test_analytics", "energia_test_staging", audit)
     recorded = {r["table_name"]: (r["status"], r["row_count"]) for r in spark.read.parquet(audit).collect()}
     assert recorded == {fd.DIM_COMPANIES: (True, 1), fd.DIM_FACILITIES: (False, 0)}
-    assert spark.read.parquet(targets[fd.DIM_COMPANIES].staging_path).count() == 1
+    assert spark.table(f"energia_test_staging.{fd.DIM_COMPANIES}").count() == 1
     assert not os.path.exists(targets[fd.DIM_FACILITIES].analytics_path)
 
 
@@ -198,5 +200,62 @@ def test_refresh_rerun_replaces_rather_than_appends(spark, tmp_dir):
     for _ in range(2):
         audit = fd.refresh_dimensions(dims, targets, "energia_rr_analytics", "energia_rr_staging")
     assert [tuple(r) for r in audit.select("row_count", "stage").collect()] == [(2, "rr")]
-    consistency = rows(fd.zone_consistency(spark, targets))
+    consistency = rows(fd.zone_consistency(spark, targets, "energia_rr_analytics", "energia_rr_staging"))
     assert consistency == [(fd.DIM_COMPANIES, 2, 2, True)]
+
+
+def test_zones_switch_together(spark, tmp_dir, monkeypatch):
+    """A job stopped anywhere leaves both zones on one version, or the next call gets them there."""
+    targets = [ZoneTarget(f"{tmp_dir}/{zone}", f"switch_{zone}", "t") for zone in ("analytics", "staging")]
+    shown = lambda: [rows(spark.table(f"{t.database}.t")) for t in targets]
+    table = lambda value: spark.createDataFrame([(value,)], "a int")
+    publish_zones(table(1), targets)
+    write, create = parquet.write_parquet, SparkSession.sql
+
+    def no_second_copy(df, path, *args, **more):
+        if path.startswith(targets[1].path):
+            raise KeyboardInterrupt
+        write(df, path, *args, **more)
+
+    monkeypatch.setattr(parquet, "write_parquet", no_second_copy)
+    with pytest.raises(KeyboardInterrupt):
+        publish_zones(table(2), targets)
+    assert shown() == [[(1,)], [(1,)]]
+    monkeypatch.undo()
+
+    def no_second_switch(session, query, *args, **more):
+        if "SET LOCATION" in query and targets[1].path in query:
+            raise KeyboardInterrupt
+        return create(session, query, *args, **more)
+
+    monkeypatch.setattr(type(spark), "sql", no_second_switch)
+    with pytest.raises(KeyboardInterrupt):
+        publish_zones(table(3), targets)
+    monkeypatch.undo()
+    assert shown() == [[(3,)], [(1,)]]
+    switch_zones(spark, targets)
+    assert shown() == [[(3,)], [(3,)]]
+    publish_zones(spark.createDataFrame([("x", 4)], "b string, a int"), targets)
+    assert shown() == [[("x", 4)], [("x", 4)]]
+
+
+def test_a_load_registers_only_what_it_writes(spark, tmp_dir):
+    path, by = f"{tmp_dir}/fact", ["v", "y"]
+    load = lambda rows, **more: load_partitions(spark.createDataFrame(rows, "a int, v string, y int"), path, "partition_sync", "t", by, **more)
+    listed = lambda: sorted(r[0] for r in spark.sql("SHOW PARTITIONS partition_sync.t").collect())
+    assert load([(1, "p q", 1), (2, "p q", None), (3, "r", 1)]) == {("p q", "1"), ("p q", None), ("r", "1")}
+    assert len(listed()) == 3
+    # Another job's folder is none of this load's business.
+    spark.createDataFrame([(9,)], "a int").write.parquet(f"{path}/v=other/y=1")
+    load([(4, "r", 2), (5, None, 1)])
+    assert len(listed()) == 4
+    load([(6, "p q", 3)], only="p q")
+    load([(7, "r", None)], only="r")
+    assert rows(spark.table("partition_sync.t")) == [(5, None, 1), (6, "p q", 3), (7, "r", None)]
+
+
+def test_rows_are_counted_while_they_are_written(spark, tmp_dir):
+    for i, table in enumerate([spark.range(7), spark.range(7).where("id > 9"), spark.createDataFrame([], "id long")]):
+        count = Observation()
+        stored = publish_table(table, f"{tmp_dir}/{i}", "counted_analytics", f"t{i}", count=count)
+        assert rows_written(count) == stored.count() == (7, 0, 0)[i]

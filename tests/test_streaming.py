@@ -52,7 +52,7 @@ def test_forecast_stream_resumes_without_loss_or_duplicates(spark, tmp_dir):
 
 def test_current_values_stream_handles_late_and_repeated_rows(spark, tmp_dir):
     os.makedirs(f"{tmp_dir}/in")
-    log, ck = f"{tmp_dir}/log", f"{tmp_dir}/ck"
+    table, ck = f"{tmp_dir}/table", f"{tmp_dir}/ck"
     # Made-up sheet values arriving in three files.
     files = [
         [(1, 10, "a", T(2021, 1, 1)), (1, 11, "x", T(2020, 1, 1))],
@@ -63,12 +63,13 @@ def test_current_values_stream_handles_late_and_repeated_rows(spark, tmp_dir):
     for i, rows in enumerate(files):
         drop_file(spark, rows, "ft_aplicada_datos", tmp_dir, f"values_{i}")
         seen += rows
-        out = ast.stream_current_values(spark, f"{tmp_dir}/in", log, ck, "values_*")
+        out = ast.stream_current_values(spark, f"{tmp_dir}/in", table, ck, "values_*")
         batch = ah.current_values(spark.createDataFrame(seen, declared_schema("ft_aplicada_datos")))
         assert bag(out) == bag(batch)
     assert bag(out) == [(1, 10, "a", T(2021, 1, 1)), (1, 11, "w", T(2020, 1, 1)), (2, 10, None, None)]
-    copy = ast.materialize_current_values(spark, log, f"{tmp_dir}/current")
-    assert bag(copy) == bag(out)
+    # A batch job goes on with the stream's table.
+    later = spark.createDataFrame([(1, 10, "z", T(2024, 1, 1)), (1, 11, "old", None)], declared_schema("ft_aplicada_datos"))
+    assert bag(ah.upsert_current_values(spark, later, table)) == [(1, 10, "z", T(2024, 1, 1)), (1, 11, "w", T(2020, 1, 1)), (2, 10, None, None)]
 
 
 def test_monthly_change_counts_include_late_rows(spark, tmp_dir):
