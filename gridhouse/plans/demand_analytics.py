@@ -550,15 +550,17 @@ FROM r GROUP BY ALL HAVING sum(bad) > 0
 
 _VALID_TAGS_SQL = ", ".join(f"'{m}'" for m in VALID_MONTH_TAGS)
 
-DEMAND_ROW_VALIDATION_SQL = f"""
-SELECT * FROM (
-SELECT escenario, barra_proyeccion, nombre_barra, ano, tag_mes, MedidaHoraria2, reg_rom_, reg_num,
-       year,
+REJECTION_REASON_SQL = f"""
        CASE WHEN MedidaHoraria2 IS NULL THEN 'null measure'
             WHEN MedidaHoraria2 < 0 THEN 'negative measure'
             WHEN ano IS NULL THEN 'null year'
             WHEN tag_mes IS NULL OR upper(trim(tag_mes)) NOT IN ({_VALID_TAGS_SQL}) THEN 'bad month'
-            WHEN ano < year THEN 'late year' END AS reason
+            WHEN ano < year THEN 'late year' END"""
+
+DEMAND_ROW_VALIDATION_SQL = f"""
+SELECT * FROM (
+SELECT escenario, barra_proyeccion, nombre_barra, ano, tag_mes, MedidaHoraria2, reg_rom_, reg_num,
+       year, {REJECTION_REASON_SQL} AS reason
 FROM {ROWS_SQL}) WHERE reason IS NOT NULL
 """
 

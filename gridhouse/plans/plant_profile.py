@@ -120,26 +120,6 @@ def plant_master(
 # Attributes
 # ---------------------------------------------------------------------------------------
 
-def field_concepts(
-    ft_estandar_datos: DataFrame,
-    datos_tecnicos: DataFrame,
-    conceptos: DataFrame,
-    concept_ids: Sequence[int] | None = None,
-) -> DataFrame:
-    """Standard sheet field -> technical item -> concept, optionally limited to some concepts.
-
-    The planner broadcasts what is under its size threshold.
-    """
-    items = datos_tecnicos.select("id_datotecnico", "id_concepto")
-    concepts = conceptos.select("id_concepto", "conceptonombre")
-    if concept_ids is not None:
-        items = filter_in(items, "id_concepto", concept_ids)
-        concepts = filter_in(concepts, "id_concepto", concept_ids)
-    fields = ft_estandar_datos.select("id_fte_dato", "id_datotecnico")
-    return join_chain(fields, [(items, "id_datotecnico", "id_datotecnico"), (concepts, "id_concepto", "id_concepto")],
-                      how="inner", null_safe=False)
-
-
 def plant_sheets(
     centrales: DataFrame,
     instalaciones: DataFrame,
@@ -175,13 +155,13 @@ def plant_attributes(
     repeated; NULL keys match nothing; values are copied as stored. ``more`` names further columns
     of the sheet values to keep.
     """
-    wanted = F.col("id_concepto").isin(list(concept_ids))
-    values = (ft_aplicada_datos.select("id_ftaplicada", "id_fte_dato", "fta_datovalortexto", *more)
-              .join(ft_estandar_datos.select("id_fte_dato", "id_datotecnico"), "id_fte_dato")
-              .join(datos_tecnicos.where(wanted).select("id_datotecnico", "id_concepto"), "id_datotecnico")
-              .join(conceptos.where(wanted).select("id_concepto", "conceptonombre"), "id_concepto"))
+    values = ft_aplicada_datos.select("id_ftaplicada", "id_fte_dato", "fta_datovalortexto", *more)
+    fields = ft_estandar_datos.select("id_fte_dato", "id_datotecnico")
+    items = filter_in(datos_tecnicos, "id_concepto", concept_ids).select("id_datotecnico", "id_concepto")
+    concepts = filter_in(conceptos, "id_concepto", concept_ids).select("id_concepto", "conceptonombre")
     sheets = plant_sheets(centrales, instalaciones, ft_aplicadas)
-    out = inner_lookup(values, sheets, "id_ftaplicada", "id_ftaplicada")
+    hops = [(fields, "id_fte_dato"), (items, "id_datotecnico"), (concepts, "id_concepto"), (sheets, "id_ftaplicada")]
+    out = join_chain(values, [(table, key, key) for table, key in hops])
     return select_columns(out, [*ATTRIBUTE_COLUMNS, *more])
 
 

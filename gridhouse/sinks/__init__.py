@@ -7,15 +7,12 @@ from gridhouse.sinks.parquet import (
     ensure_database,
     evolve_schema,
     load_partitions,
-    overwrite_partitions,
     publish_table,
     publish_zones,
     switch_zones,
     table_name,
     write_bucketed,
     write_parquet,
-    write_partitioned,
-    write_verbatim_names,
 )
 
 __all__ = [
@@ -25,13 +22,10 @@ __all__ = [
     "ensure_database",
     "evolve_schema",
     "load_partitions",
-    "overwrite_partitions",
     "publish_table",
     "publish_zones",
     "switch_zones",
     "table_name",
     "write_bucketed",
     "write_parquet",
-    "write_partitioned",
-    "write_verbatim_names",
 ]

@@ -64,22 +64,6 @@ def write_parquet(
     writer.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str],
-                      mode: str = "overwrite_partitions") -> None:
-    """Write with one folder level per partition column, in the given order."""
-    write_parquet(df, path, mode, by)
-
-
-def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str] | None = None) -> None:
-    """Replace only the partitions being written; without partitions, replace all."""
-    write_parquet(df, path, "overwrite_partitions", by)
-
-
-def write_verbatim_names(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write columns under their exact names (dots, commas, accents and all)."""
-    write_parquet(df, path, mode)
-
-
 def read_if_written(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame | None:
     """The dataset at ``path``, or None if nothing was ever written there."""
     try:
