@@ -29,14 +29,16 @@ class KeyedTable:
     """The table stored at ``root``.
 
     ``resolve`` reduces rows to one per key whatever their order; a batch that is merged twice
-    then changes nothing. ``buckets`` holds for a new table and should let one bucket fit
-    into a few hundred MB; an existing table keeps its own number.
+    then changes nothing. ``buckets`` holds for a new table (default: the session's shuffle
+    partitions) and should let a bucket fit into a few hundred MB; an existing table keeps its own
+    number.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
-                 resolve: Callable[[DataFrame], DataFrame], buckets: int = 64):
+                 resolve: Callable[[DataFrame], DataFrame], buckets: int | None = None):
         self.spark, self.root, self.schema = spark, root, schema
-        self.keys, self.resolve, self.buckets = list(keys), resolve, buckets
+        self.keys, self.resolve = list(keys), resolve
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _current(self) -> dict[int, int]:
         """The version of each bucket that has rows: one entry per bucket."""

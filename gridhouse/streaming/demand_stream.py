@@ -9,6 +9,8 @@ and readers of the output folder see only committed files.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,8 @@ from gridhouse.plans.demand_forecast import (
 from gridhouse.session import new_scratch_dir
 from gridhouse.streaming.sources import stream_table
 
+#: Folders of a whole backlog: eight vintages of some 25 forecast years.
+FOLDERS = 200
 FACT_SCHEMA = (
     "nombre_barra_proyeccion string, nombre_barra string, year int, nombre_mes string, "
     "medida_horaria double, registro_romano string, registro_numerico int, escenario string, "
@@ -58,10 +62,12 @@ def start_forecast_stream(
     """Start appending both scenario streams to the partitioned fact folder.
 
     Each micro-batch is hash-partitioned on the partition columns plus a salt of
-    ``files_per_partition`` values (as many as the session's shuffle partitions, unless
-    given), so a folder that gets most of a backlog is written by all tasks.
+    ``files_per_partition`` values. Opening a file costs more than writing a few MB to it, so
+    unless given, the salt only makes a backlog of ``FOLDERS`` folders fill the session's
+    shuffle partitions.
     """
-    files_per_partition = files_per_partition or int(medium.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(medium.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files_per_partition = files_per_partition or math.ceil(tasks / FOLDERS)
     rows = union_by_name([conform_stream(medium, SCENARIO_MEDIUM, load_year),
                           conform_stream(high, SCENARIO_HIGH, load_year)])
     salt = F.pmod(F.xxhash64(*[col(c) for c in FACT_COLUMNS]), F.lit(files_per_partition))

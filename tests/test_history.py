@@ -82,7 +82,7 @@ def data_files(root):
 def test_a_small_batch_rewrites_only_its_bucket(spark, tmp_dir):
     table = ah.current_values_table(spark, f"{tmp_dir}/current")
     many = [(sheet, 10, "a", T(2020, 1, 1)) for sheet in range(300)]
-    assert len(table.upsert(changes(spark, many))) > 50 and table.superseded() == []
+    assert len(table.upsert(changes(spark, many))) == table.buckets > 5 and table.superseded() == []
     before = data_files(table.root)
     touched = table.upsert(changes(spark, [(7, 10, "b", T(2021, 1, 1))]))
     after = data_files(table.root)
