@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.session import new_scratch_dir
 
@@ -10,6 +13,17 @@ from gridhouse.session import new_scratch_dir
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let every job inside drop its shuffle files as soon as it ends."""
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+
+
 def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared scratch folder and return it as read from there.
 
@@ -17,12 +31,8 @@ def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_scratch_dir(spark, label)
-    before = spark.conf.get(DROP_SHUFFLES)
-    spark.conf.set(DROP_SHUFFLES, "true")
-    try:
+    with dropping_shuffles(spark):
         df.write.option("compression", compression).parquet(path)
-    finally:
-        spark.conf.set(DROP_SHUFFLES, before)
     written = spark.read.parquet(path)
     written.written_to = path
     return written
