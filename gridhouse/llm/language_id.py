@@ -8,6 +8,10 @@ Four kinds of evidence meet in one posterior:
 - a prior from the host. A host's language counts are smoothed towards its site's, and the
   site's towards the whole table's, so a host with few texts leans on its surroundings.
 
+Besides the languages there is "other": foreign languages, random letters and the like. Its
+trigrams are all equally probable, so it wins where the model has seldom seen a text's
+trigrams. A text in "other" is not accepted.
+
 How far a declaration or a suffix can be trusted is not assumed but counted: grouped
 aggregation compares each value with the languages that the texts alone suggest. A text's
 likelihood counts at most as much as ``MOST_TRIGRAMS`` trigrams would, because neighbouring
@@ -27,10 +31,13 @@ from gridhouse.llm.text import slices, text_bytes
 from gridhouse.session import new_scratch_dir
 
 LANGUAGES = ("de", "en", "es", "fr")
-#: Labelled texts that the trigram model is fitted on, and the longest that is used, in characters.
+#: Labelled texts that the trigram model is fitted on.
 SAMPLE_TEXTS = 2_000
-SAMPLE_CHARS = 20_000
 BUCKETS = 1 << 15
+#: Share of trigrams that may be anything in a text of a known language, such as names.
+ANYTHING = 0.1
+#: Prior probability of a text in none of the languages.
+OTHER = 0.001
 MOST_TRIGRAMS = 200
 #: Weight of the level above in a smoothed count.
 SMOOTHING = 10.0
@@ -44,24 +51,42 @@ def _trigrams(text: bytes) -> np.ndarray:
     return ((data[:-2] * 65_599 + data[1:-1]) * 65_599 + data[2:]) * np.uint32(2_654_435_761) >> np.uint32(17)
 
 
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            bucket, n = np.unique(_trigrams(text), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(n), "bucket": bucket.astype(np.int32), "n": n.astype(np.int64)},
+                                             schema=pa.schema([("lang", pa.string()), ("bucket", pa.int32()), ("n", pa.int64())]))
+
+
 def fit_trigrams(labelled: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarray:
     """Log probability of each bucket by language, from ``text, lang`` rows.
 
-    The fit uses the ``SAMPLE_TEXTS`` different texts with the smallest hashes.
+    The fit uses the whole of the ``SAMPLE_TEXTS`` different texts with the smallest hashes.
     """
-    usable = labelled.where(F.col("lang").isin(list(languages)) & F.length("text").between(1, SAMPLE_CHARS))
+    usable = labelled.where(F.col("lang").isin(list(languages)) & (F.length("text") > 0))
     hashed = usable.select("text", "lang", F.xxhash64("text").alias("h"))
-    # The hashes alone find the limit, so tasks send the driver no texts that it then drops.
-    last = hashed.select("h").distinct().orderBy("h").limit(SAMPLE_TEXTS).agg(F.max("h")).first()[0]
-    sample = hashed.where(F.col("h") <= F.lit(last)).dropDuplicates(["h", "lang"]).collect() if last is not None else []
     counts = np.full((len(languages), BUCKETS), 0.05)
-    for row in sample:
-        counts[languages.index(row["lang"])] += np.bincount(_trigrams(row["text"].encode()), minlength=BUCKETS)
+    last = hashed.select("h").distinct().orderBy("h").limit(SAMPLE_TEXTS).agg(F.max("h")).first()[0]
+    if last is not None:
+        sample = hashed.where(F.col("h") <= F.lit(last)).dropDuplicates(["h", "lang"]).select("lang", text_bytes().alias("text"))
+        found = sample.mapInArrow(_count_trigrams, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+        # At most a row for each language and bucket.
+        for row in found.collect():
+            counts[languages.index(row["lang"]), row["bucket"]] += row["n"]
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
+def has_letters(text: bytes) -> bool:
+    """Whether UTF-8 bytes hold a letter of any script."""
+    if any(65 <= x & 223 <= 90 for x in text[:64]):
+        return True
+    return bool(text.translate(None, _NO_LETTERS)) or not text.isascii() and any(map(str.isalpha, text.decode("utf-8", "ignore")))
+
+
 def _text_evidence(model: np.ndarray):
-    table = np.ascontiguousarray(model.T, dtype=np.float32)
+    """Log-likelihood of each language over that of "other", whose trigrams are equally probable."""
+    table = np.ascontiguousarray(np.log((1 - ANYTHING) * np.exp(model.T) * BUCKETS + ANYTHING), dtype=np.float32)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -69,7 +94,7 @@ def _text_evidence(model: np.ndarray):
             letters = np.zeros(batch.num_rows, bool)
             for i, text in enumerate(batch["text"].to_pylist()):
                 grams = _trigrams(text)
-                letters[i] = any(x >= 128 or 65 <= x & 223 <= 90 for x in text[:64]) or len(text) > 64 and bool(text.translate(None, _NO_LETTERS))
+                letters[i] = has_letters(text)
                 if len(grams):
                     seen = np.bincount(grams, minlength=BUCKETS) if len(grams) > BUCKETS else None
                     total = seen @ table if seen is not None else table[grams].sum(axis=0, dtype=np.float64)
@@ -79,7 +104,7 @@ def _text_evidence(model: np.ndarray):
     return score
 
 
-_NO_LETTERS = bytes(x for x in range(128) if not 65 <= x & 223 <= 90)
+_NO_LETTERS = bytes(x for x in range(256) if x > 127 or not 65 <= x & 223 <= 90)
 
 
 def _counts(rows: DataFrame, keys: Sequence[str], languages: Sequence[str]) -> DataFrame:
@@ -98,9 +123,9 @@ def identify(evidence: DataFrame, model: np.ndarray, languages: Sequence[str] =
 
     ``evidence`` holds ``row`` (any key), ``text``, ``declared``, ``suffix``, ``site`` and
     ``host``; NULL means no such evidence. Returns ``row, language, probability, accepted``.
-    A text without a single letter is no language: its ``language`` is NULL and it is not
-    accepted. All others are. Repeated rows each get an answer; a tie goes to the first
-    language of the list.
+    A text without a single letter, or one that is more probably in none of the languages, is
+    not accepted and has neither language nor probability. Repeated rows each get an answer; a
+    tie goes to the first language of the list.
     """
     spark = evidence.sparkSession
     languages = list(languages)
@@ -112,7 +137,7 @@ def identify(evidence: DataFrame, model: np.ndarray, languages: Sequence[str] =
         _text_evidence(model), f"{kind}, text_score array<double>, letters boolean").select("row.*", "text_score", "letters").write.parquet(path)
     rows = spark.read.parquet(path).withColumn(
         "likely", F.array_position("text_score", F.array_max("text_score")).cast("int") - 1)
-    judged = rows.where("letters")
+    judged = rows.where(F.col("letters") & (F.array_max("text_score") > 0))
     size = len(languages)
     whole = judged.agg(*[(F.count(F.when(F.col("likely") == i, 1)) + 1.0).alias(f"n{i}") for i in range(size)]).first()
     overall = F.array(*[F.lit(whole[i] / sum(whole)) for i in range(size)])
@@ -120,7 +145,8 @@ def identify(evidence: DataFrame, model: np.ndarray, languages: Sequence[str] =
     def likelihood(column: str) -> DataFrame:
         counts = _counts(judged.where(F.col(column).isNotNull()), [column], languages)
         each = F.transform("n", lambda x, i: (x + 0.5) / (F.element_at(F.array(*[F.lit(float(v)) for v in whole]), i + 1) + 1.0))
-        return counts.select(column, each.alias(f"{column}_share"))
+        anyhow = (F.aggregate("n", F.lit(0.5), lambda a, x: a + x)) / (float(sum(whole)) + 1.0)
+        return counts.select(column, each.alias(f"{column}_share"), anyhow.alias(f"{column}_anyhow"))
     site = _counts(judged.where("site is not null"), ["site"], languages).select("site", _smoothed(F.col("n"), overall).alias("site_prior"))
     host = _counts(judged.where("host is not null"), ["site", "host"], languages).withColumnRenamed("n", "host_n")
     prior = host.join(site, "site", "left").select(
@@ -132,11 +158,14 @@ def identify(evidence: DataFrame, model: np.ndarray, languages: Sequence[str] =
         F.col("text_score").alias("t"), F.coalesce("declared_share", none).alias("d"),
         F.coalesce("suffix_share", none).alias("s"), F.coalesce("prior", overall).alias("p")),
         lambda x: x["t"] + F.log(x["d"]) + F.log(x["s"]) + F.log(x["p"]))
-    scored = joined.withColumn("score", logs).withColumn("best", F.array_max("score"))
-    total = F.aggregate(F.transform("score", lambda x: F.exp(x - F.col("best"))), F.lit(0.0), lambda a, x: a + x)
+    # What "other" declares is independent of it.
+    other = F.log(F.lit(OTHER)) + F.log(F.coalesce("declared_anyhow", F.lit(1.0))) + F.log(F.coalesce("suffix_anyhow", F.lit(1.0)))
+    scored = joined.withColumns({"score": logs, "other": other}).withColumn("best", F.array_max("score"))
+    total = F.aggregate(F.transform("score", lambda x: F.exp(x - F.col("best"))), F.exp(F.col("other") - F.col("best")), lambda a, x: a + x)
     names = F.array(*map(F.lit, languages))
-    return scored.select("row", F.when(F.col("letters"), F.element_at(names, F.array_position("score", F.col("best")).cast("int"))).alias("language"),
-                         F.when(F.col("letters"), 1 / total).alias("probability"), F.col("letters").alias("accepted"))
+    judged = scored.withColumns({"total": total, "accepted": F.col("letters") & (F.col("best") >= F.col("other"))})
+    return judged.select("row", F.when(F.col("accepted"), F.element_at(names, F.array_position("score", F.col("best")).cast("int"))).alias("language"),
+                         F.when(F.col("accepted"), 1 / F.col("total")).alias("probability"), "accepted")
 
 
 def document_evidence(docs: DataFrame) -> DataFrame:

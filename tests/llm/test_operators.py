@@ -247,6 +247,22 @@ def test_languages_of_held_out_documents(spark):
     assert total == all_docs.where("doc_id % 2 = 1").count() and right > 0.95
 
 
+def test_texts_in_no_known_language_are_rejected(spark):
+    """None of the clean documents goes; texts made up of something else do."""
+    all_docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet")
+    model = language_id.fit_trigrams(all_docs.where("doc_id % 2 = 0"))
+    rng = random.Random(8)
+    strange = ["Все счастливые семьи похожи друг на друга, каждая несчастливая семья несчастлива по-своему.", "—", "123 -- 456", None, "",
+               " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxyz", k=7)) for _ in range(40)), "幸せな家族はどれもみな同じようにみえる"]
+    held_out = all_docs.where("doc_id % 2 = 1").select("doc_id", "text", "lang", "source")
+    more = spark.createDataFrame([(-i - 1, t, "es", "a") for i, t in enumerate(strange * 2)], held_out.schema)
+    found = language_id.identify(language_id.document_evidence(held_out.unionByName(more)), model)
+    rejected = [r["row"] for r in found.where("not accepted").collect()]
+    assert sorted(r for r in rejected if r < 0) == sorted(-i - 1 for i in range(2 * len(strange)))
+    assert [r for r in rejected if r >= 0] == []
+    assert found.where("accepted = (language IS NULL) OR accepted = (probability IS NULL)").count() == 0
+
+
 def test_pages_use_markup_and_address(spark):
     pages = spark.createDataFrame([(1, "http://a.example.de/x", "<html lang='de'><p>1 a</p>"), (2, None, None)], "page_id long, url string, html string")
     one = language_id.page_evidence(pages).orderBy("row").collect()
