@@ -74,7 +74,11 @@ def fit_trigrams(labelled: DataFrame, languages: Sequence[str] = LANGUAGES) -> n
         # At most a row for each language and bucket.
         for row in found.collect():
             counts[languages.index(row["lang"]), row["bucket"]] += row["n"]
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    model = np.log(counts / counts.sum(axis=1, keepdims=True))
+    seen = counts.max(axis=1) > 0.05
+    if seen.any():
+        model[~seen] = -np.inf  # else a language without texts would take all that is strange to the others
+    return model
 
 
 def has_letters(text: bytes) -> bool:
