@@ -36,8 +36,9 @@ SAMPLE_TEXTS = 2_000
 BUCKETS = 1 << 15
 #: Share of trigrams that may be anything in a text of a known language, such as names.
 ANYTHING = 0.1
-#: Prior probability of a text in none of the languages.
-OTHER = 0.001
+#: Prior probability of a text in none of the languages; low, so that short texts full of
+#: addresses and numbers stay.
+OTHER = 1e-6
 MOST_TRIGRAMS = 200
 #: Weight of the level above in a smoothed count.
 SMOOTHING = 10.0
