@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridhouse.plans.attribute_history import MODIFIED, current_values_table, upsert_current_values
 from gridhouse.session import new_scratch_dir
 from gridhouse.streaming.changelog import changelog_writer, read_latest
-from gridhouse.streaming.sources import stream_table
+from gridhouse.streaming.sources import stream_table, table_path
 
 
 def _run(rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str, checkpoint: str,
@@ -93,14 +93,12 @@ def stream_changes_per_month(spark: SparkSession, folder: str, log_path: str, ch
 
 def run_attribute_values_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     base = new_scratch_dir(spark, "values-stream")
-    return stream_current_values(spark, root, f"{base}/current", f"{base}/_checkpoint",
-                                 "ft_aplicada_datos.parquet")
+    return stream_current_values(spark, table_path(root, "ft_aplicada_datos"), f"{base}/current", f"{base}/_checkpoint")
 
 
 def run_value_changes_per_month_stream(spark: SparkSession, root: str) -> DataFrame:
     base = new_scratch_dir(spark, "month-stream")
-    return stream_changes_per_month(spark, root, f"{base}/month_log", f"{base}/_checkpoint",
-                                    "ft_aplicada_datos.parquet")
+    return stream_changes_per_month(spark, table_path(root, "ft_aplicada_datos"), f"{base}/month_log", f"{base}/_checkpoint")
 
 
 VALUE_CHANGES_PER_MONTH_STREAM_SQL = """

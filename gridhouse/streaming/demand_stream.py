@@ -27,7 +27,7 @@ from gridhouse.plans.demand_forecast import (
     STORAGE_COLUMN,
 )
 from gridhouse.session import new_scratch_dir
-from gridhouse.streaming.sources import stream_table
+from gridhouse.streaming.sources import stream_table, table_path
 
 #: Folders of a whole backlog: eight vintages of some 25 forecast years.
 FOLDERS = 200
@@ -104,5 +104,7 @@ def stream_forecast_into(
 
 def run_demand_forecast_stream_load(spark: SparkSession, root: str) -> DataFrame:
     base = new_scratch_dir(spark, "demand-stream")
-    return stream_forecast_into(spark, root, f"{base}/fact", f"{base}/_checkpoint", DEFAULT_RUN_DATE.year,
-                                "demanda_medio.parquet", "demanda_alto.parquet")
+    medium, high = (stream_table(spark, table_path(root, table), table, max_files_per_trigger=1_000)
+                    for table in ("demanda_medio", "demanda_alto"))
+    start_forecast_stream(medium, high, f"{base}/fact", f"{base}/_checkpoint", DEFAULT_RUN_DATE.year).awaitTermination()
+    return read_fact_folder(spark, f"{base}/fact")

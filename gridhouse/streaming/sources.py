@@ -25,3 +25,11 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def table_path(root: str, table: str) -> str:
+    """Where the rows of a table under ``root`` are, whether it is one file or a folder of files.
+
+    A stream takes a plain path for a folder, and so refuses a file; a pattern matches both.
+    """
+    return f"{root}/{{{table}}}.parquet"

@@ -83,3 +83,19 @@ def test_monthly_change_counts_include_late_rows(spark, tmp_dir):
                       (4, 10, "d", None)], "ft_aplicada_datos", tmp_dir, "v_1")
     out = ast.stream_changes_per_month(spark, f"{tmp_dir}/in", log, ck, "v_*")
     assert bag(out) == [(T(2021, 3, 1), 4, 3), (T(2021, 4, 1), 1, 1)]
+
+
+def test_packaged_streams_read_tables_of_one_file_or_many(spark, tmp_dir):
+    # Made-up sheet values and forecasts.
+    values = spark.createDataFrame([(1, 10, "a", T(2021, 3, 5)), (2, 10, "b", T(2021, 4, 1))], declared_schema("ft_aplicada_datos"))
+    forecasts = {name: spark.createDataFrame([demand_row("P1", 2030, 1.0, 2024), demand_row("P2", 2031, 2.0, 2024)], declared_schema(name))
+                 for name in ("demanda_medio", "demanda_alto")}
+    for name, table in {"ft_aplicada_datos": values, **forecasts}.items():
+        table.repartition(2).write.parquet(f"{tmp_dir}/many/{name}.parquet")
+        table.coalesce(1).write.parquet(f"{tmp_dir}/staging/{name}")
+        os.makedirs(f"{tmp_dir}/one", exist_ok=True)
+        shutil.copy(glob.glob(f"{tmp_dir}/staging/{name}/part-*.parquet")[0], f"{tmp_dir}/one/{name}.parquet")
+    for root in (f"{tmp_dir}/one", f"{tmp_dir}/many"):
+        assert bag(ast.run_value_changes_per_month_stream(spark, root)) == [(T(2021, 3, 1), 1, 1), (T(2021, 4, 1), 1, 1)]
+        assert bag(ast.run_attribute_values_stream_latest(spark, root)) == bag(values)
+        assert dst.run_demand_forecast_stream_load(spark, root).count() == 4
