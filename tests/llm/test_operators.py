@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.llm import (byte_pairs, collisions, exact_dedup, language_id, language_model, line_dedup, mixture, neighbours, passages,
                            perfect_hash, set_join, url_filter)
+from gridhouse.session import scratch_root
 from tests.helpers import assert_same, sf_dir
 
 DOCS = "doc_id long, text string, lang string, source string, size string, copies string"
@@ -76,6 +77,16 @@ def test_lines_keep_their_last_document_and_other_columns(spark):
     assert (out[0]["n_lines"], out[0]["n_dropped"], out[7]["text"], out[7]["n_lines"]) == (2, 1, "", 1)
 
 
+def test_similar_documents_keep_no_shingles_on_disk(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, text), (2, text + " end"), (3, "other words")], "doc_id long, text string")
+    root = scratch_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    assert {(r.doc_id, r.component_id) for r in set_join.similar_documents(docs).collect()} == {(1, 1), (2, 1), (3, 3)}
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before}
+    assert not left & {"shingle-sets", "candidate-sets", "shared-keys", "key-heads", "open-keys", "pairs", "links"}
+
+
 @pytest.mark.parametrize("words,percent", [(4, 85), (5, 80), (1, 50)])
 def test_similar_documents_equal_brute_force(docs, words, percent):
     sets = []
