@@ -87,6 +87,16 @@ def test_similar_documents_keep_no_shingles_on_disk(spark):
     assert not left & {"shingle-sets", "candidate-sets", "shared-keys", "key-heads", "open-keys", "pairs", "links"}
 
 
+def test_clustering_a_chain_takes_few_jobs(spark):
+    members = spark.createDataFrame([(key, key + end) for key in range(60) for end in (0, 1)], "key long, owner long")
+    spark.sparkContext.setJobGroup("chain", "chain")
+    found = collisions.cluster(members, lambda pairs: pairs).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {tuple(r) for r in found} == {(text, 0) for text in range(61)}
+    assert jobs < 100
+
+
 @pytest.mark.parametrize("words,percent", [(4, 85), (5, 80), (1, 50)])
 def test_similar_documents_equal_brute_force(docs, words, percent):
     sets = []
