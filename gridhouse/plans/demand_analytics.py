@@ -159,24 +159,19 @@ def demand_growth_rate(rows: DataFrame) -> DataFrame:
 def demand_vintage_revision(medium: DataFrame) -> DataFrame:
     """How each vintage revised the previous vintage's figure for a point, year and month.
 
-    Each row counts toward its own vintage as current and toward the next vintage as
-    previous; one grouping yields both averages for every key.
+    The figures are averaged first, so that only one row per key is lined up by vintage. Each
+    line is sorted, which spills to disk where memory is short.
     """
     base = medium.where(F.col("ano").isNotNull() & F.col("tag_mes").isNotNull())
-    roles = F.explode(F.array(
-        F.struct(F.col("year").alias("v"), F.lit(True).alias("cur")),
-        F.struct((F.col("year") + 1).alias("v"), F.lit(False).alias("cur")),
-    ))
-    emitted = base.select("barra_proyeccion", "ano", "tag_mes", "MedidaHoraria2", roles.alias("r"))
-    g = emitted.groupBy(F.col("r.v").alias("year"), "barra_proyeccion", "ano", "tag_mes").agg(
-        F.avg(F.when(F.col("r.cur"), F.col("MedidaHoraria2"))).alias("current"),
-        F.avg(F.when(~F.col("r.cur"), F.col("MedidaHoraria2"))).alias("previous"),
-        F.count(F.when(F.col("r.cur"), F.lit(1))).alias("__nc"),
-        F.count(F.when(~F.col("r.cur"), F.lit(1))).alias("__np"),
-    )
-    return g.where((F.col("__nc") > 0) & (F.col("__np") > 0)).select(
+    figures = base.groupBy("year", "barra_proyeccion", "ano", "tag_mes").agg(F.avg("MedidaHoraria2").alias("current"))
+    line = Window.partitionBy("barra_proyeccion", "ano", "tag_mes").orderBy("year")
+    before = F.lag(F.struct("year", "current")).over(line)
+    # Rows without a vintage are their own predecessor.
+    pairs = figures.withColumn("before", F.when(F.col("year").isNull(), F.struct("year", "current")).otherwise(before)).where(
+        F.col("before").isNotNull() & F.col("before.year").eqNullSafe(F.col("year") - 1))
+    return pairs.select(
         F.col("year").cast("int").alias("year"), "barra_proyeccion", "ano", "tag_mes",
-        "previous", "current", (F.col("current") - F.col("previous")).alias("revision"),
+        F.col("before.current").alias("previous"), "current", (F.col("current") - F.col("before.current")).alias("revision"),
     )
 
 

@@ -135,3 +135,14 @@ def test_union_count_is_the_sum_of_its_inputs(spark, tables):
 
     frames = [spark.createDataFrame(rows, "a int, b string") for rows in tables]
     assert union_by_name(frames).count() == sum(len(rows) for rows in tables)
+
+
+def test_vintage_revision_groups_each_row_once(spark):
+    # Made-up forecasts: P1 misses the 2022 vintage, and one row names no vintage.
+    rows = [("P1", 2021, 1.0), ("P1", 2023, 2.0), ("P1", 2024, 5.0), ("P1", 2024, 7.0), ("P2", None, 3.0)]
+    medium = spark.createDataFrame([(point, 2030, "ENE", value, year) for point, year, value in rows],
+                                   "barra_proyeccion string, ano int, tag_mes string, MedidaHoraria2 double, year int")
+    out = demand_analytics.demand_vintage_revision(medium)
+    assert "Generate" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {(r.year, r.barra_proyeccion, r.previous, r.current, r.revision) for r in out.collect()} == {
+        (2024, "P1", 2.0, 6.0, 4.0), (None, "P2", 3.0, 3.0, 0.0)}
