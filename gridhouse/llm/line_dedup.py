@@ -7,6 +7,7 @@ line's other 64 bits as a fingerprint, its document count and the last document
 Lines are not joined with documents. Documents are dealt into chunks, each chunk asks once
 for each distinct line it has, and the answers return to the chunk, where the texts are cut.
 A line that every document repeats thus costs one probe per chunk, not one per document.
+Chunks are sized by their text, so a task's memory does not depend on how long documents are.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gridhouse.llm import perfect_hash
-from gridhouse.llm.text import text_bytes
+from gridhouse.llm.text import slices, text_bytes
 from gridhouse.session import new_scratch_dir
 
 SPACE = b" \t\n\x0b\x0c\r"
-#: Documents in a chunk, and lines in an index shard.
+#: Most documents and bytes of text in a chunk, on average, and lines in an index shard.
 CHUNK_DOCUMENTS = 2_000
-SHARD_LINES = 200_000
+CHUNK_BYTES = 4_000_000
+SHARD_LINES = 40_000
 
 
 def line_hash(line: bytes, min_chars: int) -> bytes | None:
@@ -42,7 +44,7 @@ def line_hash(line: bytes, min_chars: int) -> bytes | None:
 
 def _long_lines(min_chars: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             ids, found = [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 here = {h for line in text.split(b"\n") if (h := line_hash(line, min_chars))}
@@ -89,6 +91,7 @@ def _probe(asked: pa.Table, index: pa.Table) -> pa.Table:
 
 def _cut(min_chars: int, columns: list[str]):
     def clean(docs: pa.Table, hits: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # what the chunk before has left
         halves = np.column_stack([hits["hash"].to_numpy(), hits["print"].to_numpy()]).astype(np.int64)
         last = dict(zip((x.tobytes() for x in halves), hits["last_id"].to_pylist()))
         texts, total, dropped = [], [], []
@@ -103,6 +106,12 @@ def _cut(min_chars: int, columns: list[str]):
     return clean
 
 
+def chunk_count(docs: DataFrame) -> int:
+    """Chunks that keep both their documents and their text small."""
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text_bytes())), F.lit(0))).first()
+    return max(1, math.ceil(rows / CHUNK_DOCUMENTS), math.ceil(size / CHUNK_BYTES))
+
+
 def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """Remove each line found in ``min_docs`` documents from all but the largest ``doc_id`` with it.
 
@@ -119,7 +128,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     source.where("doc_id is not null").mapInArrow(_long_lines(min_chars), "doc_id long, hash long, print long").write.parquet(path)
     lines = spark.read.parquet(path)
     shards = max(1, math.ceil(lines.count() / min_docs / SHARD_LINES))
-    chunks = max(1, math.ceil(docs.count() / CHUNK_DOCUMENTS))
+    chunks = chunk_count(docs)
     chunk = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(chunks))
     asked = lines.select(chunk.alias("chunk"), "hash", "print").distinct().withColumn("shard", F.pmod("hash", F.lit(shards)))
     hits = asked.groupBy("shard").cogroup(build_index(lines, min_docs, shards).groupBy("shard")).applyInArrow(

@@ -77,6 +77,14 @@ def test_lines_keep_their_last_document_and_other_columns(spark):
     assert (out[0]["n_lines"], out[0]["n_dropped"], out[7]["text"], out[7]["n_lines"]) == (2, 1, "", 1)
 
 
+def test_chunks_of_lines_hold_little_text_however_long_documents_are(spark):
+    text = "a line that every one of these documents repeats in full\n"
+    few_long = spark.createDataFrame([(i, text * 20_000 + str(i)) for i in range(12)], "doc_id long, text string")
+    assert line_dedup.chunk_count(few_long) >= 12 * 20_000 * len(text) / 4_000_000
+    dropped = line_dedup.drop_common_lines(few_long).select("doc_id", "n_dropped").collect()
+    assert sorted(map(tuple, dropped)) == [(i, 20_000) for i in range(11)] + [(11, 0)]
+
+
 def test_similar_documents_keep_no_shingles_on_disk(spark):
     text = " ".join(f"w{i}" for i in range(200))
     docs = spark.createDataFrame([(1, text), (2, text + " end"), (3, "other words")], "doc_id long, text string")
