@@ -11,12 +11,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from gridhouse.llm import (byte_pairs, collisions, exact_dedup, language_id, language_model, line_dedup, mixture, neighbours, passages,
                            perfect_hash, set_join, url_filter)
+from gridhouse.llm.text import pack_ints
 from gridhouse.session import scratch_root
 from tests.helpers import assert_same, sf_dir
 
@@ -165,6 +167,16 @@ def test_shared_passages_are_found_inside_other_text(spark):
     assert all((r["first_word"], r["last_word"]) == (r["doc_id"], r["doc_id"] + 50) for r in out)
 
 
+def test_long_agreements_are_compared_in_small_batches():
+    words = np.arange(400_000, dtype=np.uint64)
+    other = words.copy()
+    other[1_000] += np.uint64(1)
+    pack = lambda x: pack_ints(x, passages.WORD_BYTES)
+    batch = pa.RecordBatch.from_pydict({"size": [10**6] * 4, "own": [pack(words)] * 4, "other": [pack(words), pack(other), pack(words[:9]), pack(words)]})
+    found = list(passages._agreement(iter([batch])))
+    assert len(found) == 4 and [x for b in found for x in b["same"].to_pylist()] == [400_000, 1_000, 9, 400_000]
+
+
 def test_every_passage_stays_in_its_first_document(spark):
     rng = random.Random(11)
     words = lambda n: ["".join(rng.choices("klmnoprst", k=6)) for _ in range(n)]
