@@ -177,6 +177,24 @@ def test_long_agreements_are_compared_in_small_batches():
     assert len(found) == 4 and [x for b in found for x in b["same"].to_pylist()] == [400_000, 1_000, 9, 400_000]
 
 
+def test_texts_handled_together_are_cut_as_each_alone():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, 2**64, n, dtype=np.uint64) for n in (0, 19, 20, 51, 52, 400, 0, 90)]
+    sizes = np.array([len(x) for x in texts])
+    alone = [passages.anchors(x, np.array([len(x)])) + begin for x, begin in zip(texts, np.cumsum(sizes) - sizes)]
+    assert [len(x) > 0 for x in alone] == [n >= passages.BLOCK for n in sizes]
+    assert passages.anchors(np.concatenate(texts), sizes).tolist() == np.concatenate(alone).tolist()
+
+
+def test_words_beside_a_place_end_with_its_text():
+    texts, asked = [b"a b c d", b"e f g"], [[(1, 1, 9), (2, -1, 2)], [(0, -1, 5), (1, 1, 1), (3, 1, 4)]]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [7, 8], "text": texts, "asked": [[dict(zip(("at", "step", "size"), x)) for x in row] for row in asked]})
+    rows = [r for b in passages._stretches(iter([batch])) for r in b.to_pylist()]
+    expected = [(7, "b c d"), (7, "c b"), (8, "e"), (8, "f"), (8, "")]
+    hashes = passages.WordHashes()
+    assert [(r["doc_id"], r["words"]) for r in rows] == [(doc, pack_ints(hashes.of(x.encode()), passages.WORD_BYTES)) for doc, x in expected]
+
+
 def test_every_passage_stays_in_its_first_document(spark):
     rng = random.Random(11)
     words = lambda n: ["".join(rng.choices("klmnoprst", k=6)) for _ in range(n)]
