@@ -42,10 +42,11 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 def neighbour_graph(vectors: np.ndarray, links: int) -> np.ndarray:
     """Each unit vector's ``links`` nearest others, by row number."""
     found = []
-    for start in range(0, len(vectors), 1024):
-        near = vectors[start : start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 256):
+        near = vectors[start : start + 256] @ vectors.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -2
-        found.append(np.argpartition(-near, links - 1, axis=1)[:, :links])
+        # A copy, as a view would keep the whole row of candidates in memory.
+        found.append(np.argpartition(-near, links - 1, axis=1)[:, :links].copy())
     return np.concatenate(found)
 
 

@@ -8,6 +8,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -37,6 +38,15 @@ def made_up_texts():
     return texts + [None, "", " \t\n", "One", "one", "x y \U0001f600 İ", "a" * 3000, "tail\n" * 400, " ".join(words * 20)]
 
 
+def peak_of(run):
+    """What a function returns, and the most bytes that Python and numpy held meanwhile."""
+    tracemalloc.start()
+    try:
+        return run(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, [None, "en"][i % 2], [None, "b", "a", "c"][i % 4], "clash", None) for i, t in enumerate(made_up_texts())]
@@ -340,6 +350,16 @@ def test_address_rules_and_link_trust(spark):
         ("", "", None, "allow"), ("notexample.net", "", None, "allow")]
 
 
+def test_the_neighbour_graph_takes_little_memory():
+    vectors = neighbours.unit_rows(np.random.default_rng(6).normal(size=(3000, 8)))
+    graph, peak = peak_of(lambda: neighbours.neighbour_graph(vectors, 5))
+    assert peak < 4 * 3000 * 3000
+    for i in (0, 1500, 2999):
+        near = vectors @ vectors[i]
+        near[i] = -2
+        assert set(graph[i]) == set(np.argsort(-near)[:5])
+
+
 def test_neighbours_have_high_recall(spark):
     table = spark.read.parquet(f"{sf_dir('sf0.1')}/embeddings.parquet").collect()
     odd = [(-1, None), (-2, [0.0] * 64), (-3, [float("nan")] * 64), (-4, [None] * 64), (-5, [1.0])]
