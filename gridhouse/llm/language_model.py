@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -30,6 +31,8 @@ from gridhouse.llm.text import STEP, WordHashes, mix, slices, text_bytes
 
 #: Keys that one task adds up.
 RANGE_KEYS = 2_000_000
+#: Parts in which it sorts them, one after the other, to need little memory.
+SHARES = 8
 #: Text packed into one chunk; a larger one repeats fewer pairs of others.
 CHUNK_BYTES = 4_000_000
 #: The hash of a text's end, which no word has.
@@ -132,7 +135,8 @@ class Chunk:
 def _ask(ranges: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):  # a chunk is large
+                row = batch.slice(at, 1).to_pylist()[0]
                 chunk = Chunk(row)
                 counts = chunk.counts()
                 rows = [{"range": i, "chunk": row["chunk"], "role": row["role"], "keys": pack_planes(chunk.keys[x], KEY_BYTES),
@@ -144,23 +148,25 @@ def _ask(ranges: int):
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """Answer each chunk with the totals of its keys: ``all`` training texts', and to held-out chunks the ``main`` part's."""
-    asked = rows.to_pylist()
-    each = [unpack_planes(r["keys"], KEY_BYTES) for r in asked]
-    sizes = [len(x) for x in each]
-    known, at = np.unique(np.concatenate(each), return_inverse=True)
-    counts, role = np.concatenate([unpack_planes(r["counts"], PLACE_BYTES) for r in asked]), np.repeat([r["role"] for r in asked], sizes)
-    main, held = (np.bincount(at, np.where(role == x, counts, 0), len(known)).astype(np.uint64) for x in (MAIN, HELD))
-    total = main + held
-    out = []
-    stops = np.cumsum(sizes)
-    for r, start, stop in zip(asked, stops - sizes, stops):
-        own = at[start:stop]
-        out.append({"chunk": r["chunk"], "range": r["range"], "role": r["role"], "all": pack_planes(total[own], COUNT_BYTES),
-                    "main": pack_planes(main[own], COUNT_BYTES) if r["role"] == HELD else b""})
-    word = known & np.uint64(1) == 0
-    out[0]["distinct"] = int(np.count_nonzero(total[word]))
-    return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int64()), ("range", pa.int32()), ("role", pa.int32()), ("all", pa.binary()),
-                                                ("main", pa.binary()), ("distinct", pa.int64())]))
+    joined = lambda name, width, kind: np.concatenate([unpack_planes(x.as_py(), width).astype(kind) for x in rows[name]])
+    keys, counts = joined("keys", KEY_BYTES, np.uint64), joined("counts", PLACE_BYTES, np.uint32)
+    stops = np.cumsum(pc.binary_length(rows["keys"]).to_numpy() // KEY_BYTES)
+    roles = rows["role"].to_pylist()
+    role = np.repeat(np.array(roles, np.int8), np.diff(stops, prepend=0))
+    total, main = np.zeros(len(keys), np.uint64), np.zeros(len(keys), np.uint64)
+    distinct = 0
+    share = (keys >> np.uint64(1)).astype(np.uint8) % SHARES
+    for number in range(SHARES):
+        here = np.flatnonzero(share == number)
+        known, at = np.unique(keys[here], return_inverse=True)
+        of_main, of_held = (np.bincount(at, np.where(role[here] == x, counts[here], 0), len(known)).astype(np.uint64) for x in (MAIN, HELD))
+        total[here], main[here] = (of_main + of_held)[at], of_main[at]
+        distinct += int(np.count_nonzero((of_main + of_held)[known & np.uint64(1) == 0]))
+    cuts = [slice(*x) for x in zip([0, *stops], stops)]
+    return pa.table([
+        rows["chunk"], rows["range"], rows["role"], pa.array([pack_planes(total[x], COUNT_BYTES) for x in cuts], pa.binary()),
+        pa.array([pack_planes(main[x], COUNT_BYTES) if r == HELD else b"" for x, r in zip(cuts, roles)], pa.binary()),
+        pa.array([distinct, *[None] * (len(cuts) - 1)], pa.int64())], ["chunk", "range", "role", "all", "main", "distinct"])
 
 
 def _mixture_parts(chunk: Chunk, count: np.ndarray, tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -264,6 +264,27 @@ def test_language_model_counts_and_held_out_texts(spark, docs):
     assert scored[0] > scored[1]
 
 
+def test_adding_up_a_key_range_takes_little_memory():
+    rng = np.random.default_rng(4)
+    asked = [(i, i % 3, np.unique(rng.integers(0, 200_000, 40_000)).astype(np.uint64)) for i in range(12)]
+    rows = pa.Table.from_pylist(
+        [{"range": 0, "chunk": i, "role": role, "keys": language_model.pack_planes(keys, language_model.KEY_BYTES),
+          "counts": language_model.pack_planes(keys % np.uint64(5) + np.uint64(i), language_model.PLACE_BYTES)} for i, role, keys in asked],
+        pa.schema([("range", pa.int32()), ("chunk", pa.int64()), ("role", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
+    got, peak = peak_of(lambda: language_model._add_up(rows))
+    assert peak < 50 * sum(len(keys) for _, _, keys in asked)
+    main, held = np.zeros(200_000, np.uint64), np.zeros(200_000, np.uint64)
+    for i, role, keys in asked:
+        if role != language_model.UNSEEN:
+            (main if role == language_model.MAIN else held)[keys] += keys % np.uint64(5) + np.uint64(i)
+    for (i, role, keys), row in zip(asked, got.to_pylist()):
+        assert (row["chunk"], row["role"]) == (i, role)
+        assert (language_model.unpack_planes(row["all"], language_model.COUNT_BYTES) == (main + held)[keys]).all()
+        expected = main[keys] if role == language_model.HELD else []
+        assert language_model.unpack_planes(row["main"], language_model.COUNT_BYTES).tolist() == list(expected)
+    assert sum(x or 0 for x in got["distinct"].to_pylist()) == np.count_nonzero((main + held)[::2])
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     folder = sf_dir("sf0.01")
     runs = [sorted(map(tuple, mixture.document_shares(spark, folder).collect())) for _ in range(2)]
