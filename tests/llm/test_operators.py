@@ -107,6 +107,13 @@ def test_similar_documents_keep_no_shingles_on_disk(spark):
     assert not left & {"shingle-sets", "candidate-sets", "shared-keys", "key-heads", "open-keys", "pairs", "links"}
 
 
+def test_keys_that_the_same_texts_share_count_once(spark):
+    sets = {1: (5, 6), 2: (5, 6), 3: (5, 6, 7), 4: (-5, 6), 9: (5, 6)}
+    members = spark.createDataFrame([(key, owner) for key, owners in sets.items() for owner in owners], "key long, owner long")
+    assert sorted(map(tuple, collisions._telling_keys(members).select("key", "owner", "weight").collect())) == [
+        (1, 5, 6), (1, 6, 6), (3, 5, 3), (3, 6, 3), (3, 7, 3), (4, -5, 2), (4, 6, 2)]
+
+
 def test_clustering_a_chain_takes_few_jobs(spark):
     members = spark.createDataFrame([(key, key + end) for key in range(60) for end in (0, 1)], "key long, owner long")
     spark.sparkContext.setJobGroup("chain", "chain")
