@@ -30,6 +30,8 @@ from gridhouse.llm.text import slices, text_bytes
 #: How the multilingual vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: Text whose pieces are held at a time; they take about 15 times as much memory.
+TEXT_BYTES = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -197,7 +199,7 @@ def _lists(ends: list[int], values: np.ndarray) -> pa.ListArray:
 def _encoding(ranks: Broadcast, pattern: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, known = regex.compile(pattern).findall, PieceEncoder(*ranks.value)
-        for batch in slices(batches, "text", 3_000_000):
+        for batch in slices(batches, "text", TEXT_BYTES):
             cut = [split(x.decode("utf-8", "replace")) for x in batch["text"].to_pylist()]
             known.learn(set().union(*cut))
             packed = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]

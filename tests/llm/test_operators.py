@@ -107,6 +107,14 @@ def test_similar_documents_keep_no_shingles_on_disk(spark):
     assert not left & {"shingle-sets", "candidate-sets", "shared-keys", "key-heads", "open-keys", "pairs", "links"}
 
 
+def test_texts_are_filed_by_one_python_process_a_task(docs, monkeypatch):
+    filed = []
+    monkeypatch.setattr(set_join, "shared_keys", lambda packed: filed.append(packed) or collisions.shared_keys(packed))
+    set_join.similar_documents(docs)
+    plan = filed[0]._jdf.queryExecution().executedPlan().toString()
+    assert len(filed) == 1 and plan.count("MapInArrow") == 1
+
+
 def test_keys_that_the_same_texts_share_count_once(spark):
     sets = {1: (5, 6), 2: (5, 6), 3: (5, 6, 7), 4: (-5, 6), 9: (5, 6)}
     members = spark.createDataFrame([(key, owner) for key, owners in sets.items() for owner in owners], "key long, owner long")
